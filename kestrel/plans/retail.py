@@ -351,3 +351,63 @@ c AS (SELECT {_AREA} AS area, lower(trim(payment_type)) AS payment_type, count(*
              CAST(sum(CAST(price AS DECIMAL(20,2))) AS DOUBLE) AS revenue FROM p GROUP BY 1, 2)
 SELECT area, payment_type, n_purchases, revenue, n_purchases / sum(n_purchases) OVER (PARTITION BY area) AS share FROM c
 """
+
+SHOP_HOURLY_REVENUE_SQL = f"""
+WITH p AS (SELECT purchase_id, shop_id, price, purchased_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) AS rn FROM purchases) WHERE rn = 1)
+SELECT shop_id, date_trunc('hour', purchased_at) AS hour_start, count(*) AS n_purchases,
+       CAST(sum(CAST(price AS DECIMAL(20,2))) AS DOUBLE) AS revenue
+FROM p GROUP BY 1, 2
+"""
+
+STOCK_CURRENT_SQL = """
+WITH v AS (SELECT DISTINCT product_id, counted_at,
+             CAST(regexp_extract(trim(quantity), '^(-?[0-9]+)(\\.0)?$', 1) AS BIGINT) AS quantity
+      FROM stock_levels WHERE regexp_full_match(trim(quantity), '-?[0-9]+(\\.0)?')),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY counted_at DESC, quantity) AS rn,
+             count(*) OVER (PARTITION BY product_id) AS n_counts FROM v)
+SELECT product_id, quantity, counted_at, n_counts FROM r WHERE rn = 1
+"""
+
+
+# ---------------------------------------------------------------- current stock by merging batches
+
+
+def merge_stock_counts(spark: SparkSession, batch: DataFrame, state_dir: str) -> DataFrame:
+    """Merge one batch of raw stock counts into the current-stock state.
+
+    The state is the set of distinct valid ``(product_id, counted_at, quantity)``
+    counts; a batch appends only counts not yet present, so applying a batch
+    twice, or an older batch later, changes nothing and the order of batches
+    does not matter. Unparseable counts are appended to a quarantine the same
+    way. Returns the current table: per product the latest valid count (the
+    smaller quantity on a tie) and the number of distinct valid counts.
+    """
+    from kestrel.sources.fs import path_exists
+
+    counts_path = os.path.join(state_dir, "counts")
+    quarantine_path = os.path.join(state_dir, "quarantine")
+    parsed = batch.withColumn("qty", parse_count(F.col("quantity")))
+    valid = parsed.where(F.col("qty").isNotNull()).select(
+        "product_id", "counted_at", F.col("qty").alias("quantity")
+    ).distinct()
+    invalid = parsed.where(F.col("qty").isNull()).select("product_id", "quantity", "counted_at").distinct()
+    for new, path, keys in ((valid, counts_path, ["product_id", "counted_at", "quantity"]),
+                            (invalid, quarantine_path, ["product_id", "counted_at", "quantity"])):
+        if path_exists(spark, path):
+            seen = spark.read.parquet(path)
+            cond = [new[k].eqNullSafe(seen[k]) for k in keys]
+            new = new.join(seen, cond, "left_anti")
+        new.write.mode("append").parquet(path)
+    log = spark.read.parquet(counts_path)
+    return log.groupBy("product_id").agg(
+        F.max_by(F.struct("quantity", "counted_at"), F.struct(F.col("counted_at"), -F.col("quantity"))).alias("c"),
+        F.count("*").alias("n_counts"),
+    ).select("product_id", "c.quantity", "c.counted_at", "n_counts")
+
+
+def stock_current_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the stock-count table into the current-stock state kept under the
+    shared state folder and return the current table."""
+    state_dir = state_dir or state_path(spark, "stock_current_upsert", data_dir)
+    return merge_stock_counts(spark, read_table(spark, data_dir, "stock_levels"), state_dir)
