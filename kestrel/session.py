@@ -70,3 +70,21 @@ def cut_lineage(df):
     """
     state_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def right_sized(df, rows_per_partition: int = 50_000):
+    """Cache ``df`` in about one partition per ``rows_per_partition`` rows and
+    return it with its row count.
+
+    Iterative fitters (MLlib solvers, tuning loops) run one Spark job per
+    iteration; on a small training set most of each job is task overhead, while
+    on a large one the partition count still grows with the data.
+    """
+    import math
+
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    sized = df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+    sized = sized.cache()
+    sized.count()
+    return sized, n
