@@ -397,7 +397,7 @@ def house_stepwise_aic(spark: SparkSession, data_dir: str, max_steps: int = 200)
     return spark.createDataFrame(rows, "term string, kept boolean, last_step int, final_aic double")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements for the exact profiling questions. The column lists are
 # those of the house table as stored.
 

@@ -206,7 +206,7 @@ def model_residual_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                          "series_id string, model string, residual_se double, rank int")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _PARSE = "CASE WHEN regexp_full_match(replace(replace({c}, '.', ''), ',', '.'), '[+-]?[0-9]+(\\.[0-9]+)?') " \
          "THEN CAST(replace(replace({c}, '.', ''), ',', '.') AS DOUBLE) END"

@@ -371,7 +371,7 @@ def fake_news_passive_aggressive(spark: SparkSession, data_dir: str, c: float =
         F.when(F.col("score") > 0, "FAKE").otherwise("REAL").alias("predicted"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _DISTINCT = "SELECT DISTINCT * FROM news_articles"
 _WORDS = "'the','a','of','and','to','in','is','that','for','it','on','was','with','as','by','at','from','this'," \

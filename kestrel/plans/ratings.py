@@ -205,7 +205,7 @@ def film_rating_stats_stream(spark: SparkSession, data_dir: str, state_dir: str
     return pairs.groupBy("film_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what the exact rating
 # questions return; tests compare the jobs above with them.
 

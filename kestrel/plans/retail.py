@@ -270,7 +270,7 @@ def area_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their own
 # names) that state what each exact retail question returns; tests compare the
 # jobs above with them.

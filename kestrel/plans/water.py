@@ -520,7 +520,7 @@ def _l1(c: float, n: int) -> LogisticRegression:
                               regParam=1.0 / (c * n), standardization=True, maxIter=100)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 WATER_STATUS_BY_QUANTITY_SQL = """
 SELECT quantity, status_group, count(*) AS n_points,
