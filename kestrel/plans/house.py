@@ -177,17 +177,17 @@ def clean_houses(df: DataFrame, train: DataFrame | None = None) -> DataFrame:
     train = training(df) if train is None else train
     strings = prof.string_columns(df, ("dataset",))
     other_text = [c for c in strings if c not in ABSENT_MEANS_NONE]
-    stats = train.agg(F.median("lot_frontage").alias("lf"),
-                      *[F.mode(F.col(c), True).alias(f"mode_{c}") for c in other_text]).first()
+    median_lf = train.agg(F.median("lot_frontage")).first()[0]
+    modes = {r.column: r.top for r in prof.categorical_summary(train, other_text).collect()}
     fills = {c: "None" for c in ABSENT_MEANS_NONE}
-    fills.update({c: stats[f"mode_{c}"] for c in other_text if stats[f"mode_{c}"] is not None})
+    fills.update({c: v for c, v in modes.items() if v is not None})
     zeros = {c: 0 for c in ABSENT_MEANS_ZERO}
     out = df.fillna(fills).fillna(zeros)
     garage_year = F.coalesce(F.col("garage_yr_blt"), F.col("year_built").cast("double"))
     out = out.withColumns({
         "garage_yr_blt": F.when(garage_year > F.col("yr_sold") + 1, F.col("year_built").cast("double"))
         .otherwise(garage_year),
-        "lot_frontage": F.coalesce(F.col("lot_frontage"), F.lit(stats["lf"])),
+        "lot_frontage": F.coalesce(F.col("lot_frontage"), F.lit(median_lf)),
         "total_sf": F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf"),
         "total_bath": F.col("full_bath") + 0.5 * F.col("half_bath") + F.col("bsmt_full_bath")
         + 0.5 * F.col("bsmt_half_bath"),
