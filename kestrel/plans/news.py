@@ -184,17 +184,36 @@ def tfidf_rows(train: DataFrame, docs: DataFrame, stop_words: Sequence[str] = tx
     return raw.join(norms, "article_id").select("article_id", "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
 
+def _flagged_counts(train: DataFrame, tests: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """(article_id, is_train, term, count) for training and test articles from
+    one pass of term extraction over their bodies."""
+    docs = train.select("article_id", "body", F.lit(True).alias("is_train")).unionByName(
+        tests.select("article_id", "body", F.lit(False).alias("is_train")))
+    terms = docs.select("article_id", "is_train", F.explode(tx.terms(F.col("body"), stop_words)).alias("term"))
+    return terms.groupBy("article_id", "is_train", "term").agg(F.count("*").cast("int").alias("count"))
+
+
 def article_term_counts(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = tx.STOP_WORDS) -> DataFrame:
+    """Counts of vocabulary terms per article; the vocabulary is every term of
+    a clean training body, found from the same grouped counts (Spark reuses the
+    one shuffle for both uses)."""
     train, tests = modelling_articles(spark, data_dir)
-    vocab = term_counts(train, stop_words).select("term").distinct()
-    docs = train.select("article_id", "body").unionByName(tests.select("article_id", "body"))
-    return term_counts(docs, stop_words).join(vocab, "term", "left_semi").select("article_id", "term", "count")
+    counts = _flagged_counts(train, tests, stop_words)
+    vocab = counts.where("is_train").select("term").distinct()
+    return counts.join(vocab, "term", "left_semi").select("article_id", "term", "count")
 
 
 def article_tfidf(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = tx.STOP_WORDS) -> DataFrame:
+    """Smoothed, unit-length TF-IDF of training and test articles over the
+    training vocabulary, from one pass of term extraction."""
     train, tests = modelling_articles(spark, data_dir)
-    docs = train.select("article_id", "body").unionByName(tests.select("article_id", "body"))
-    return tfidf_rows(train, docs, stop_words)
+    counts = _flagged_counts(train, tests, stop_words)
+    n_train = train.select("article_id").distinct().count()
+    df_t = counts.where("is_train").groupBy("term").agg(F.count("*").alias("df"))
+    raw = counts.join(df_t, "term").withColumn(
+        "raw", F.col("count") * (F.log((1.0 + n_train) / (1.0 + F.col("df"))) + 1.0))
+    norms = raw.groupBy("article_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
+    return raw.join(norms, "article_id").select("article_id", "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
 
 # ---------------------------------------------------------------- classifiers
