@@ -306,9 +306,22 @@ def linear_svm_grid(spark: SparkSession, data_dir: str, cs: Sequence[float] = (1
     return [(c, sum(v) / len(v)) for c, v in scores.items()]
 
 
+def stored_svm_grid(spark: SparkSession, data_dir: str, cs: Sequence[float]) -> list[tuple[float, float]]:
+    """The SVM grid scores, computed once per input and grid and kept as a
+    small table under the shared state folder, so the grid report and the
+    submission job share one tuning run."""
+    from kestrel.sources.fs import path_exists
+
+    path = os.path.join(state_path(spark, "news_svm_grid", data_dir, *[repr(float(c)) for c in cs]), "scores")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        grid = linear_svm_grid(spark, data_dir, cs)
+        write_table(spark.createDataFrame(grid, "c double, cv_accuracy double"), path)
+    return [(r.c, r.cv_accuracy) for r in spark.read.parquet(path).orderBy("c").collect()]
+
+
 def fake_news_linear_svm_grid(spark: SparkSession, data_dir: str,
                               cs: Sequence[float] = (1.0, 10.0, 100.0, 1000.0)) -> DataFrame:
-    grid = linear_svm_grid(spark, data_dir, cs)
+    grid = stored_svm_grid(spark, data_dir, cs)
     best = max(grid, key=lambda t: (t[1], -t[0]))[0]
     return spark.createDataFrame([(float(c), float(a), c == best) for c, a in grid],
                                  "c double, cv_accuracy double, is_best boolean")
@@ -319,7 +332,7 @@ def news_predictions_export(spark: SparkSession, data_dir: str, out_dir: str | N
     """Pick C by the SVM grid, refit on the whole clean training set, label
     every test article and write the headed (id, result) CSV, replacing the
     previous output."""
-    grid = linear_svm_grid(spark, data_dir, cs)
+    grid = stored_svm_grid(spark, data_dir, cs)
     best = max(grid, key=lambda t: (t[1], -t[0]))[0]
     scored = _score_tests(spark, data_dir, _svm(best), "tfidf").select(
         F.col("article_id").alias("id"), F.col("label").alias("result"))
