@@ -81,3 +81,8 @@ def stack_tagged(tag_col: str = "part", **parts: DataFrame) -> DataFrame:
         tagged = d.withColumn(tag_col, F.lit(name))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+def join_labels(features: DataFrame, labels: DataFrame, on: str = "id") -> DataFrame:
+    """Attach labels to feature rows (inner equi-join on the id)."""
+    return features.join(labels, on, "inner")

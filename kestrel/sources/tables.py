@@ -106,3 +106,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def sql_over_views(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword name and
+    run ``query`` over them with Spark SQL."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -92,3 +92,19 @@ def test_als_recommends_only_unseen_films(spark, sf001):
     assert recs.join(cur, ["user_id", "film_id"]).count() == 0
     assert recs.where(F.isnan("predicted") | F.col("predicted").isNull()).count() == 0
     assert recs.groupBy("user_id").count().where("count > 5").count() == 0
+
+
+def test_user_pearson_agrees_with_block_similarity(spark, sf001):
+    cur = ratings.current(spark, sf001).select("user_id", "film_id", "rating")
+    top = rec.similar_users(cur, 5).where("rank = 1").limit(20)
+    pairs = top.select(F.col("user_id").alias("u"), F.col("other_user_id").alias("v"))
+    got = {(r.u, r.v): r.similarity for r in rec.user_pearson(cur, pairs).collect()}
+    for r in top.collect():
+        assert got[(r.user_id, r.other_user_id)] == pytest.approx(r.similarity, abs=1e-9)
+
+
+def test_sql_over_views(spark):
+    from kestrel.sources.tables import sql_over_views
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert sql_over_views(spark, "SELECT count(*) AS n FROM t WHERE v = 'b'", t=df).first().n == 1
