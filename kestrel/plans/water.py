@@ -329,11 +329,32 @@ def fold_accuracy(pred: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"))
 
 
+def fitted_forest(spark: SparkSession, data_dir: str):
+    """The forest fitted on all training rows, with its feature encoders. The
+    model is saved once per input under the shared state folder and loaded by
+    later scoring jobs; the encoders are refitted (two small aggregates)."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from kestrel.sources.fs import path_exists
+
+    rows = _clean_model_rows(spark, data_dir)
+    train = training(rows)
+    path = os.path.join(state_path(spark, "water_forest", data_dir), "model")
+    if path_exists(spark, os.path.join(path, "metadata", "_SUCCESS")):
+        return WaterFeatures(train), RandomForestClassificationModel.load(path), rows
+    feats, model = _fit_on(train, forest())
+    model.write().overwrite().save(path)
+    return feats, model, rows
+
+
 def water_random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold confusion matrix of the forest over 5 stratified folds;
+    the forest is then refitted on all training rows and saved for scoring."""
     folded, _ = _folded(spark, data_dir)
     out = confusion(out_of_fold(folded, forest())).cache()
     out.count()
     folded.unpersist()
+    fitted_forest(spark, data_dir)
     return out
 
 
@@ -453,8 +474,7 @@ def _fitted_predictions(spark: SparkSession, data_dir: str, estimator, name: str
 def water_status_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forest fitted on all training rows; labels every test point and writes
     the headed (id, status_group) CSV."""
-    rows = _clean_model_rows(spark, data_dir)
-    feats, model = _fit_on(training(rows), forest())
+    feats, model, rows = fitted_forest(spark, data_dir)
     tests = rows.where(F.col("dataset") == "test")
     pred = model.transform(feats.transform(tests)).select("id", decode().alias("status_group"))
     out = os.path.join(out_dir or state_path(spark, "water_status_predictions", data_dir), "submission")
@@ -463,8 +483,7 @@ def water_status_predictions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def water_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _clean_model_rows(spark, data_dir)
-    feats, model = _fit_on(training(rows), forest())
+    feats, model, _ = fitted_forest(spark, data_dir)
     imp = model.featureImportances.toArray()
     total = imp.sum()
     vals = [(n, float(v / total) if total > 0 else 0.0) for n, v in zip(feats.names, imp)]
@@ -477,7 +496,8 @@ def water_hard_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority of the forest, boosted-tree and discriminant predictions per
     point (all three fitted on the training rows); when all three differ, the
     lowest class code wins."""
-    rf = _fitted_predictions(spark, data_dir, forest(), "rf")
+    feats, model, rows = fitted_forest(spark, data_dir)
+    rf = model.transform(feats.transform(rows)).select("id", F.col("prediction").alias("rf"))
     gb = _fitted_predictions(spark, data_dir, boosted(), "gbt")
     ld = _fitted_predictions(spark, data_dir, LinearDiscriminant(), "lda")
     votes = rf.join(gb, "id").join(ld, "id")
