@@ -89,8 +89,10 @@ def test_power_transform_picks_the_best_grid_lambda(spark, sf001):
     x = df[df.dataset == "train"]["gps_height"].dropna().to_numpy(float)
 
     def psi(x, l):
-        pos = np.log1p(x) if abs(l) < 1e-12 else ((x + 1) ** l - 1) / l
-        neg = -np.log1p(-x) if abs(l - 2) < 1e-12 else -((1 - x) ** (2 - l) - 1) / (2 - l)
+        # Both branches are evaluated on every value; only the matching one is kept.
+        with np.errstate(all="ignore"):
+            pos = np.log1p(x) if abs(l) < 1e-12 else ((x + 1) ** l - 1) / l
+            neg = -np.log1p(-x) if abs(l - 2) < 1e-12 else -((1 - x) ** (2 - l) - 1) / (2 - l)
         return np.where(x >= 0, pos, neg)
 
     def ll(l):
