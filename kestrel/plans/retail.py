@@ -36,7 +36,10 @@ def one_row_per_purchase(purchases: DataFrame, *cols: str) -> DataFrame:
     evenly spread shuffle. Selecting the columns first prunes the scan.
     """
     fields = [c for c in cols if c != "received_at"]
-    first = purchases.groupBy("purchase_id").agg(F.min(F.struct("received_at", *fields)).alias("_r"))
+    # Only the longitude of a location is ever used, so only it is carried:
+    # the Parquet scan then reads location.lon and skips the latitude.
+    exprs = [F.struct(F.col("location.lon").alias("lon")).alias(c) if c == "location" else F.col(c) for c in fields]
+    first = purchases.groupBy("purchase_id").agg(F.min(F.struct(F.col("received_at"), *exprs)).alias("_r"))
     return first.select("purchase_id", *[F.col(f"_r.{c}").alias(c) for c in fields])
 
 
