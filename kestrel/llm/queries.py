@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import linededup, packing, reshard, simhash, urlfilter, warc
+from kestrel.llm import decontaminate, linededup, packing, quality, reshard, simhash, urlfilter, warc
 from kestrel.llm.storage import scratch_path
 from kestrel.sources import read_table
 
@@ -71,3 +71,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urlfilter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    found = decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("item_id", F.col("item").cast("long")).drop("item")

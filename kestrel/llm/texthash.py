@@ -31,6 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 FOLDED = VALUES.copy()
 FOLDED[65:91] = VALUES[97:123]  # A-Z count as a-z
+#: Bytes that belong to no word if signs don't count: ASCII but letters and digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -57,10 +59,11 @@ class HashedText:
         back = _powers(INVERSE, len(self.sums))
         return mix((self.sums[end] - self.sums[start]) * back[start])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the runs of bytes without white space."""
+    def words(self, between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of bytes without white space, or without
+        the bytes for which the table ``between`` holds true."""
         space = np.ones(len(self.bytes) + 2, bool)
-        space[1:-1] = is_space(self.bytes)
+        space[1:-1] = is_space(self.bytes) if between is None else between[self.bytes]
         edges = np.flatnonzero(space[1:] != space[:-1])
         return edges[::2], edges[1::2]
 
