@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontaminate, linededup, packing, quality, reshard, simhash, urlfilter, warc
+from kestrel.llm import decontaminate, language, linededup, packing, quality, reshard, simhash, toxicity, urlfilter, warc
 from kestrel.llm.storage import scratch_path
 from kestrel.sources import read_table
 
@@ -82,3 +82,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     found = decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.withColumn("item_id", F.col("item").cast("long")).drop("item")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    tagger = toxicity.learn_tagger(docs, read_table(spark, data_dir, "labels"), fold != 0)
+    scored = toxicity.score_toxicity(docs, tagger)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "span_starts", "span_ends")
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    found = language.identify_languages(docs, language.learn_languages(docs, fold != 2))
+    return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score")
