@@ -64,13 +64,19 @@ def normal_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
+def is_constant(x: np.ndarray) -> bool:
+    """Whether values differ by no more than rounding leaves, relative to their
+    size: equal steps of a series aren't exactly equal once subtracted."""
+    return not len(x) or float(np.ptp(x)) <= 1e-8 * float(np.abs(x).max())
+
+
 def acf(x: np.ndarray, max_lag: int) -> np.ndarray | None:
     """Sample autocorrelations r_1..r_L: centred lagged products over the full
-    sum of squares. None when the sum of squares is 0."""
+    sum of squares. None when the values are constant."""
+    if is_constant(x):
+        return None
     d = x - x.mean()
     den = float(d @ d)
-    if den <= 0:
-        return None
     return np.array([float(d[k:] @ d[:-k]) / den for k in range(1, max_lag + 1)])
 
 
@@ -104,20 +110,24 @@ def ols(y: np.ndarray, x: np.ndarray):
     n, p = x.shape
     if n <= p:
         return None
-    xtx = x.T @ x
-    if np.linalg.matrix_rank(xtx, tol=1e-10 * max(1.0, float(np.abs(xtx).max()))) < p:
+    size = np.linalg.norm(x, axis=0)
+    if not size.all():
         return None
-    coef = np.linalg.solve(xtx, x.T @ y)
+    q, r = np.linalg.qr(x / size)  # columns of one size, so their units don't matter
+    if np.abs(np.diag(r)).min() < 1e-10:
+        return None
+    back = np.linalg.inv(r)
+    coef = back @ (q.T @ y) / size
     resid = y - x @ coef
     sse = float(resid @ resid)
-    cov = np.linalg.inv(xtx) * (sse / (n - p))
+    cov = back @ back.T / np.outer(size, size) * (sse / (n - p))
     return coef, resid, cov, sse
 
 
 def r_squared(y: np.ndarray, resid: np.ndarray) -> float | None:
-    tss = float(((y - y.mean()) ** 2).sum())
-    if tss <= 0:
+    if is_constant(y):
         return None
+    tss = float(((y - y.mean()) ** 2).sum())
     return 1.0 - float(resid @ resid) / tss
 
 
@@ -141,7 +151,7 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float | None, float | None]:
     3..5000 values that are not all equal."""
     x = np.sort(np.asarray(values, dtype=float))
     n = len(x)
-    if n < 3 or n > 5000 or x[-1] - x[0] <= 0:
+    if n < 3 or n > 5000 or is_constant(x):
         return None, None
     if n == 3:
         a = np.array([-math.sqrt(0.5), 0.0, math.sqrt(0.5)])

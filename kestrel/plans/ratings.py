@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import recommend as rec
@@ -120,6 +120,18 @@ def rating_matrix_pivot(spark: SparkSession, data_dir: str, users: list[int] | N
     return rec.pivot_ratings(cur, users)
 
 
+def film_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of each film by calendar quarter and its change since the last
+    quarter with ratings. A user counts once per film and quarter, with the latest
+    rating. The window runs over a film's quarters, which are few."""
+    valid = rec.valid_ratings(*_inputs(spark, data_dir))
+    quarter = F.date_trunc("quarter", "rated_at").cast("date").alias("quarter_start")
+    last = valid.groupBy("film_id", quarter, "user_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("rating"))
+    means = last.groupBy("film_id", "quarter_start").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    before = F.lag("mean_rating").over(Window.partitionBy("film_id").orderBy("quarter_start"))
+    return means.withColumn("change", F.col("mean_rating") - before)
+
+
 # ---------------------------------------------------------------- collaborative filtering
 
 
@@ -225,6 +237,15 @@ _STATS = f"""
   FROM ({CURRENT_RATINGS_SQL}) GROUP BY film_id
 """
 
+FILM_RATING_DRIFT_SQL = """
+WITH v AS (SELECT r.* FROM film_ratings r JOIN films USING (film_id) WHERE rating BETWEEN 1 AND 5),
+u AS (SELECT film_id, CAST(date_trunc('quarter', rated_at) AS DATE) AS quarter_start, rating,
+             row_number() OVER (PARTITION BY film_id, user_id, date_trunc('quarter', rated_at)
+                                ORDER BY rated_at DESC, rating DESC) AS rn FROM v),
+m AS (SELECT film_id, quarter_start, count(*) AS n_ratings, avg(rating) AS mean_rating FROM u WHERE rn = 1 GROUP BY 1, 2)
+SELECT *, mean_rating - lag(mean_rating) OVER (PARTITION BY film_id ORDER BY quarter_start) AS change FROM m
+"""
+
 TOP_FILMS_BY_MEAN_RATING_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, film_id, title, mean_rating, n_ratings FROM (
   SELECT row_number() OVER (ORDER BY mean_rating DESC, film_id) AS rank, s.film_id, f.title, mean_rating, n_ratings

@@ -207,6 +207,21 @@ def lowest_revenue_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.where(F.col("revenue").isNotNull()).orderBy("revenue", "area").limit(1)
 
 
+def shop_daily_revenue_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases and revenue per day, shop and area, the table behind dashboards.
+
+    Late deliveries count on the day of purchase; purchases without a price don't
+    count. The table replaces the last one and is read back.
+    """
+    p = one_row_per_purchase(read_table(spark, data_dir, "purchases"), "shop_id", "price", "location", "purchased_at")
+    p = with_area(p.where(F.col("price").isNotNull()))
+    daily = p.groupBy(F.to_date("purchased_at").alias("purchase_date"), "shop_id", "area").agg(
+        F.count("*").alias("n_purchases"), money_sum("price").alias("revenue"))
+    out = os.path.join(out_dir or state_path(spark, "shop_daily_revenue_by_area", data_dir), "daily")
+    write_table(daily, out)
+    return spark.read.schema("purchase_date date, shop_id bigint, area string, n_purchases bigint, revenue double").parquet(out)
+
+
 def stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought more times than their current valid stock count.
 
@@ -279,8 +294,8 @@ def area_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # jobs above with them.
 
 _DEDUP = """
-  SELECT purchase_id, product_id, item_type, shop_id, price, payment_type, lon FROM (
-    SELECT purchase_id, product_id, item_type, shop_id, price, payment_type, location.lon AS lon,
+  SELECT purchase_id, product_id, item_type, shop_id, price, payment_type, purchased_at, lon FROM (
+    SELECT purchase_id, product_id, item_type, shop_id, price, payment_type, purchased_at, location.lon AS lon,
            row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) AS rn
     FROM purchases) WHERE rn = 1
 """
@@ -323,6 +338,13 @@ r AS (SELECT area, CAST(row_number() OVER (PARTITION BY area ORDER BY n_purchase
 SELECT * FROM r WHERE rank <= 3
 """
 
+SHOP_DAILY_REVENUE_BY_AREA_SQL = f"""
+WITH p AS ({_DEDUP})
+SELECT CAST(purchased_at AS DATE) AS purchase_date, shop_id, {_AREA} AS area, count(*) AS n_purchases,
+       CAST(sum(CAST(price AS DECIMAL(20,2))) AS DOUBLE) AS revenue
+FROM p WHERE price IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 LOWEST_REVENUE_AREA_SQL = f"""
 WITH p AS ({_DEDUP}),
 c AS (SELECT {_AREA} AS area, CAST(sum(CAST(price AS DECIMAL(20,2))) AS DOUBLE) AS revenue FROM p GROUP BY 1)

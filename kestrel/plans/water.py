@@ -330,31 +330,19 @@ def fold_accuracy(pred: DataFrame) -> DataFrame:
 
 
 def fitted_forest(spark: SparkSession, data_dir: str):
-    """The forest fitted on all training rows, with its feature encoders. The
-    model is saved once per input under the shared state folder and loaded by
-    later scoring jobs; the encoders are refitted (two small aggregates)."""
-    from pyspark.ml.classification import RandomForestClassificationModel
-
-    from kestrel.sources.fs import path_exists
-
+    """Encoders and forest fitted on all training rows as they are now, and all
+    cleaned rows."""
     rows = _clean_model_rows(spark, data_dir)
-    train = training(rows)
-    path = os.path.join(state_path(spark, "water_forest", data_dir), "model")
-    if path_exists(spark, os.path.join(path, "metadata", "_SUCCESS")):
-        return WaterFeatures(train), RandomForestClassificationModel.load(path), rows
-    feats, model = _fit_on(train, forest())
-    model.write().overwrite().save(path)
+    feats, model = _fit_on(training(rows), forest())
     return feats, model, rows
 
 
 def water_random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold confusion matrix of the forest over 5 stratified folds;
-    the forest is then refitted on all training rows and saved for scoring."""
+    """Out-of-fold confusion matrix of the forest over 5 stratified folds."""
     folded, _ = _folded(spark, data_dir)
     out = confusion(out_of_fold(folded, forest())).cache()
     out.count()
     folded.unpersist()
-    fitted_forest(spark, data_dir)
     return out
 
 
@@ -413,8 +401,9 @@ class LinearDiscriminant:
         ms = {int(g): lin.moments(grams, g) for g in grams}
         n = sum(m.n for m in ms.values())
         within = sum(m.cxx * m.n for m in ms.values()) / (n - len(ms))
-        within = within + 1e-6 * np.trace(within) / p * np.eye(p)
-        inv = np.linalg.pinv(within)
+        sd = np.sqrt(np.diag(within))
+        sd = np.where(sd > 0, sd, 1.0)
+        inv = np.linalg.pinv(within / np.outer(sd, sd), rcond=1e-10, hermitian=True) / np.outer(sd, sd)
         overall = sum(m.mean_x * m.n for m in ms.values()) / n
         self.classes = sorted(ms)
         self.coef = {k: inv @ ms[k].mean_x for k in self.classes}

@@ -37,7 +37,8 @@ def state_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``. Only when the session has none
     (a local run or a test) is a private folder made and registered as the
-    checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    checkpoint folder, so that ``DataFrame.checkpoint`` works too; on a cluster
+    executors couldn't share such a folder, so there the setting is required.
     """
     global _FALLBACK_ROOT
     conf = spark.sparkContext.getConf()
@@ -46,6 +47,8 @@ def state_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _FALLBACK_ROOT is None:
         _FALLBACK_ROOT = tempfile.mkdtemp(prefix="kestrel-state-")
         spark.sparkContext.setCheckpointDir(_FALLBACK_ROOT)
@@ -62,16 +65,6 @@ def state_path(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(state_root(spark), "kestrel", job, key)
 
 
-def cut_lineage(df):
-    """Materialise ``df`` into the shared checkpoint folder and return it.
-
-    Used before iterative work (model search, repeated scans) so a lost executor
-    recomputes from the checkpoint, not from the raw scan.
-    """
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def right_sized(df, rows_per_partition: int = 50_000):
     """Cache ``df`` in about one partition per ``rows_per_partition`` rows and
     return it with its row count.

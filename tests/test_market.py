@@ -133,3 +133,23 @@ def test_statistical_jobs_run_on_odd_rows(spark, odd):
         for r in rows:
             for v in r:
                 assert not (isinstance(v, float) and math.isnan(v))
+
+
+def test_constant_series_have_no_autocorrelation():
+    level, steps = np.full(60, 1782.16), np.diff(1782.16 + 0.1 * np.arange(60))
+    for x in (level, steps, steps**2):
+        assert stats.acf(x, 5) is None
+        assert stats.shapiro_wilk(x) == (None, None)
+    assert stats.ols(np.arange(60.0), np.column_stack([np.ones(60), level])) is None
+
+
+def test_least_squares_with_regressors_of_unlike_size():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(200), 10_000 + rng.normal(size=200), 0.02 + 1e-3 * rng.normal(size=200)])
+    y = x @ [3.0, 0.5, 40.0] + rng.normal(size=200)
+    coef, resid, cov, sse = stats.ols(y, x)
+    centred = np.column_stack([x[:, 1:] - x[:, 1:].mean(axis=0)])
+    want = np.linalg.lstsq(centred / [1, 1e-3], y - y.mean(), rcond=None)[0] / [1, 1e-3]
+    assert coef[1:] == pytest.approx(want, rel=1e-6)
+    spread = np.linalg.inv(centred.T @ centred) * sse / 197
+    assert np.diag(cov)[1:] == pytest.approx(np.diag(spread), rel=1e-6)

@@ -108,3 +108,14 @@ def test_sql_over_views(spark):
 
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     assert sql_over_views(spark, "SELECT count(*) AS n FROM t WHERE v = 'b'", t=df).first().n == 1
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_rating_drift_matches_sql(spark, tables, request):
+    d = request.getfixturevalue(tables)
+    assert_matches_sql(ratings.film_rating_drift(spark, d), ratings.FILM_RATING_DRIFT_SQL, d)
+
+
+def test_pivot_keeps_films_that_only_others_rated(spark, sf001):
+    cur = ratings.current(spark, sf001)
+    assert ratings.rating_matrix_pivot(spark, sf001).count() == cur.select("film_id").distinct().count()

@@ -94,3 +94,9 @@ def test_purchases_ingest_rerun_is_stable(spark, odd, tmp_path):
     assert second.where("price IS NULL").count() == 0
     q = spark.read.parquet(os.path.join(out, "quarantine"))
     assert q.where("price IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_daily_revenue_matches_sql(spark, tables, request, tmp_path):
+    d = request.getfixturevalue(tables)
+    assert_matches_sql(retail.shop_daily_revenue_by_area(spark, d, str(tmp_path)), retail.SHOP_DAILY_REVENUE_BY_AREA_SQL, d)

@@ -132,3 +132,21 @@ def test_interaction_features(spark, odd):
         a = r.basin if r.basin is not None else "unknown"
         b = r.source if r.source is not None else "unknown"
         assert out.loc[i, "basin_x_source"] == f"{a}_{b}"
+
+
+def test_discriminant_equals_direct_computation(spark, sf001):
+    """Pooled-covariance discriminant analysis in NumPy on the same features."""
+    rows = water.training(water._clean_model_rows(spark, sf001))
+    feats = water.WaterFeatures(rows).transform(rows).cache()
+    got = water.LinearDiscriminant().fit(feats).transform(feats).select("id", "prediction").toPandas().set_index("id").prediction
+    table = feats.toPandas()
+    x, y = np.array([v.toArray() for v in table.features]), table.label.to_numpy()
+    sd = np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    x = (x - x.mean(axis=0)) / sd
+    classes = np.unique(y)
+    means = np.array([x[y == k].mean(axis=0) for k in classes])
+    off = x - means[np.searchsorted(classes, y)]
+    inverse = np.linalg.pinv(off.T @ off / (len(x) - len(classes)), rcond=1e-10, hermitian=True)
+    score = x @ inverse @ means.T - 0.5 * np.einsum("ki,ij,kj->k", means, inverse, means) + np.log([np.mean(y == k) for k in classes])
+    want = classes[score.argmax(axis=1)]
+    assert np.mean(got.loc[table.id].to_numpy() == want) > 0.995  # rounding may turn a tie
