@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import timeseries as ts
@@ -160,6 +160,28 @@ def random_walk_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -
     )
 
 
+def random_walk_backtest(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
+    """Error and 95% band coverage of the random-walk forecasts that could have
+    been made at every past week, one to ``horizon`` weeks ahead.
+
+    A forecast knows only the changes up to its week and needs two of them; it is
+    judged if the week it is for was observed. One sort per series serves all
+    horizons.
+    """
+    d = ts.differences(index_obs(spark, data_dir), lags=(1,))
+    by_week = Window.partitionBy("series_id").orderBy("week_no")
+    so_far = by_week.rowsBetween(Window.unboundedPreceding, 0)
+    later = F.array(*[F.struct(F.lit(h).alias("h"), F.max("y").over(by_week.rangeBetween(h, h)).alias("actual"))
+                      for h in range(1, horizon + 1)])
+    made = d.select("series_id", "t", "y", F.avg(F.col("d1") * F.col("d1")).over(so_far).alias("sigma2"), later.alias("later"))
+    judged = made.where("t >= 3").select("series_id", "y", "sigma2", F.inline("later")).where("actual IS NOT NULL")
+    error, band = F.col("actual") - F.col("y"), 1.96 * F.sqrt(F.col("sigma2") * F.col("h"))
+    inside = F.col("actual").between(F.col("y") - band, F.col("y") + band)
+    return judged.groupBy("series_id", "h").agg(
+        F.count("*").alias("n_forecasts"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(inside.cast("double")).alias("coverage"))
+
+
 # ---------------------------------------------------------------- regressions
 
 
@@ -277,3 +299,14 @@ SELECT a.series_id, p.var_a, p.var_b,
 FROM p JOIN l a ON a.var = p.var_a JOIN l b ON b.var = p.var_b AND b.series_id = a.series_id AND b.week_no = a.week_no
 GROUP BY a.series_id, p.var_a, p.var_b
 """
+
+RANDOM_WALK_BACKTEST_SQL = f"""
+WITH o AS (SELECT series_id, week_no, y, y - lag(y) OVER w AS d, row_number() OVER w AS t
+           FROM ({PANEL_SQL}) WHERE y IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY week_no)),
+f AS (SELECT *, avg(d * d) OVER (PARTITION BY series_id ORDER BY week_no ROWS UNBOUNDED PRECEDING) AS sigma2 FROM o),
+j AS (SELECT f.series_id, CAST(h AS INTEGER) AS h, a.y - f.y AS e,
+             a.y BETWEEN f.y - 1.96 * sqrt(sigma2 * h) AND f.y + 1.96 * sqrt(sigma2 * h) AS inside
+      FROM f CROSS JOIN range(1, 5) r(h) JOIN o a ON a.series_id = f.series_id AND a.week_no = f.week_no + h WHERE f.t >= 3)
+SELECT series_id, h, count(*) AS n_forecasts, sqrt(avg(e * e)) AS rmse, avg(CAST(inside AS INTEGER)) AS coverage
+FROM j GROUP BY series_id, h
+"""

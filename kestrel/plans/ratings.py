@@ -22,6 +22,9 @@ from kestrel.sources.fs import path_exists
 from kestrel.sources.tables import read_table
 
 
+EVALUATION_COLUMNS = "n_held_out long, rmse_global double, rmse_film double, rmse_user_based double, rmse_low_rank double"
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "film_ratings"), read_table(spark, data_dir, "films")
 
@@ -183,6 +186,48 @@ def als_film_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "film_id", "predicted")
 
 
+def recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of four recommenders on each user's last rating,
+    learned from all others: the global mean, the film's mean, users alike, and
+    the low-rank model. Where one has no prediction, the film's mean stands in,
+    then the global mean; predictions are kept within 1 to 5."""
+    fitting, held = (x.select("user_id", "film_id", "rating").cache() for x in rec.hold_out_last(current(spark, data_dir)))
+    overall = fitting.agg(F.avg("rating")).first()[0]
+    if overall is None or held.isEmpty():
+        return spark.createDataFrame([(0, None, None, None, None)], EVALUATION_COLUMNS)
+    films = fitting.groupBy("film_id").agg(F.avg("rating").alias("film"))
+    alike = rec.user_film_scores(fitting).withColumnRenamed("score", "user_based")
+    learned = fit_als(fitting).transform(held).select("user_id", "film_id", F.col("prediction").cast("double").alias("low_rank"))
+    rows = held.join(films, "film_id", "left").join(alike, ["user_id", "film_id"], "left").join(learned, ["user_id", "film_id"], "left")
+    either = F.coalesce("film", F.lit(overall))
+    guesses = {"global": F.lit(overall), "film": either, "user_based": F.coalesce("user_based", either),
+               "low_rank": F.coalesce(F.nanvl("low_rank", F.lit(None)), either)}
+    rmse = [F.sqrt(F.avg((F.least(F.greatest(g, F.lit(1.0)), F.lit(5.0)) - F.col("rating")) ** 2)).alias(f"rmse_{m}") for m, g in guesses.items()]
+    result = rows.agg(F.count("*").alias("n_held_out"), *rmse).collect()
+    fitting.unpersist()
+    held.unpersist()
+    return spark.createDataFrame(result, EVALUATION_COLUMNS)
+
+
+def user_pair_comparison(spark: SparkSession, data_dir: str, user_a: int | None = None, user_b: int | None = None) -> DataFrame:
+    """Two users' ratings side by side on the films both rated, with the Pearson
+    correlation over these films; by default the two most active users."""
+    cur = current(spark, data_dir)
+    if user_a is None or user_b is None:
+        user_a, user_b = (most_active_users(cur, 2) + [None, None])[:2]
+    pair = spark.createDataFrame([(user_a, user_b)], "u bigint, v bigint")
+    rows = rec.co_rated(cur, pair).join(rec.user_pearson(cur, pair), ["u", "v"])
+    return rows.join(read_table(spark, data_dir, "films"), "film_id").select(
+        F.col("u").alias("user_a"), F.col("v").alias("user_b"), "film_id", "title", F.col("r_u").alias("rating_a"),
+        F.col("r_v").alias("rating_b"), "similarity")
+
+
+def load_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Long rating rows of a headed CSV with one row per user (first column
+    ``user_id``) and one column per film, headed by its id; empty cells give no row."""
+    return rec.rating_matrix_cells(spark.read.option("header", True).option("maxColumns", 10_000_000).csv(path))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -320,3 +365,16 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, score FROM (
 FILM_RATING_STATS_STREAM_SQL = f"""
 SELECT film_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ({CURRENT_RATINGS_SQL}) GROUP BY film_id
 """
+
+USER_PAIR_COMPARISON_SQL = f"""
+WITH c AS ({CURRENT_RATINGS_SQL}),
+u AS (SELECT user_id, row_number() OVER (ORDER BY count(*) DESC, user_id) AS place FROM c GROUP BY user_id),
+j AS (SELECT a.user_id AS user_a, b.user_id AS user_b, film_id, a.rating AS rating_a, b.rating AS rating_b
+      FROM c a JOIN c b USING (film_id) WHERE a.user_id = (SELECT user_id FROM u WHERE place = 1)
+                                          AND b.user_id = (SELECT user_id FROM u WHERE place = 2)),
+s AS (SELECT CASE WHEN count(*) >= 2 AND stddev_samp(rating_a) > 0 AND stddev_samp(rating_b) > 0
+                  THEN corr(rating_a, rating_b) END AS similarity FROM j)
+SELECT user_a, user_b, film_id, title, rating_a, rating_b, similarity FROM j JOIN films USING (film_id), s
+"""
+
+CURRENT_RATING_ROWS_SQL = f"SELECT user_id, film_id, rating FROM ({CURRENT_RATINGS_SQL})"

@@ -395,6 +395,43 @@ SELECT product_id, quantity, counted_at, n_counts FROM r WHERE rn = 1
 """
 
 
+STOCK_DAYS_OF_COVER_SQL = f"""
+WITH p AS (SELECT * FROM (SELECT purchase_id, product_id, purchased_at,
+                                 row_number() OVER (PARTITION BY purchase_id ORDER BY received_at) AS rn FROM purchases) WHERE rn = 1),
+s AS (SELECT product_id, quantity, counted_at FROM ({STOCK_CURRENT_SQL})),
+d AS (SELECT CAST(max(purchased_at) AS DATE) AS last_day FROM purchases),
+j AS (SELECT s.product_id, s.quantity, s.quantity - count(*) FILTER (WHERE p.purchased_at > s.counted_at) AS remaining,
+             count(*) FILTER (WHERE CAST(p.purchased_at AS DATE) > (SELECT last_day FROM d) - 90) AS n_recent
+      FROM s LEFT JOIN p USING (product_id) GROUP BY s.product_id, s.quantity)
+SELECT *, CASE WHEN remaining <= 0 THEN 0.0 WHEN n_recent > 0 THEN remaining * 90.0::DOUBLE / n_recent END AS days_of_cover FROM j
+"""
+
+
+# ---------------------------------------------------------------- days of cover
+
+
+def stock_days_of_cover(spark: SparkSession, data_dir: str, window_days: int = 90) -> DataFrame:
+    """How many days each product's remaining stock lasts at its recent pace.
+
+    What was sold since the last count is taken off it; the pace is that of the
+    ``window_days`` days that end with the table's latest purchase. One row per
+    product meets the purchases, so the join is a broadcast up to the session's
+    size limit, and a skewed join that adaptive execution splits beyond it.
+    """
+    purchases, stock = read_table(spark, data_dir, "purchases"), current_stock(read_table(spark, data_dir, "stock_levels"))
+    last_day = purchases.agg(F.to_date(F.max("purchased_at"))).first()[0]
+    sold = one_row_per_purchase(purchases, "product_id", "purchased_at")
+    recent = F.to_date("purchased_at") > F.date_sub(F.lit(last_day), window_days)
+    pace = sold.where(recent).groupBy("product_id").agg(F.count("*").alias("n_recent"))
+    since = sold.join(stock.select("product_id", "counted_at"), "product_id").where("purchased_at > counted_at")
+    since = since.groupBy("product_id").agg(F.count("*").alias("n_since"))
+    rows = stock.join(since, "product_id", "left").join(pace, "product_id", "left").select(
+        "product_id", "quantity", (F.col("quantity") - F.coalesce("n_since", F.lit(0))).alias("remaining"),
+        F.coalesce("n_recent", F.lit(0)).alias("n_recent"))
+    cover = F.try_divide(F.col("remaining") * F.lit(float(window_days)), F.col("n_recent"))
+    return rows.withColumn("days_of_cover", F.when(F.col("remaining") <= 0, 0.0).otherwise(cover))
+
+
 # ---------------------------------------------------------------- current stock by merging batches
 
 

@@ -9,16 +9,18 @@ rows of each fold; numbers pass through with gaps filled by training means.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier)
+from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parse import parse_date_multi
@@ -61,11 +63,19 @@ def _unify(c: str) -> Column:
     return F.when(v.isNull() | v.isin(*MISSING_MARKERS), F.lit("unknown")).otherwise(v)
 
 
-def clean_points(raw: DataFrame) -> DataFrame:
+def place_means(df: DataFrame) -> tuple[DataFrame, Row]:
+    """Mean valid longitude, latitude and population of every ``lga``, and of all rows."""
+    valid_geo, good_pop = F.col("longitude") != 0, F.col("population") > 1
+    means = [F.avg(F.when(valid_geo, F.col("longitude"))).alias("_lon"), F.avg(F.when(valid_geo, F.col("latitude"))).alias("_lat"),
+             F.avg(F.when(good_pop, F.col("population"))).alias("_pop")]
+    return df.groupBy("lga").agg(*means), df.agg(*means).first()
+
+
+def clean_points(raw: DataFrame, means: tuple[DataFrame, Row] | None = None) -> DataFrame:
     """Unify missing markers, parse dates, derive age, repair zero
     coordinates and 0/1 populations with the mean of the same ``lga`` (or of
-    all rows), and drop redundant columns. The repairs are grouped means
-    joined back on ``lga``, a small table of one row per district."""
+    all rows), and drop redundant columns. The repairs are the ``place_means``
+    of ``raw`` itself or those given, joined on ``lga``, one row per district."""
     df = raw.withColumns({
         "funder": _unify("funder"), "installer": _unify("installer"),
         "scheme_management": F.coalesce(F.col("scheme_management"), F.lit("unknown")),
@@ -73,18 +83,11 @@ def clean_points(raw: DataFrame) -> DataFrame:
         "construction_year": F.when(F.col("construction_year") != 0, F.col("construction_year")),
     }).withColumn("age", (F.year("recorded_date") - F.col("construction_year")).cast("int"))
     valid_geo = F.col("longitude") != 0
-    good_pop = F.col("population") > 1
-    by_lga = df.groupBy("lga").agg(
-        F.avg(F.when(valid_geo, F.col("longitude"))).alias("_lon"), F.avg(F.when(valid_geo, F.col("latitude"))).alias("_lat"),
-        F.avg(F.when(good_pop, F.col("population"))).alias("_pop"))
-    overall = df.agg(F.avg(F.when(valid_geo, F.col("longitude"))).alias("_glon"),
-                     F.avg(F.when(valid_geo, F.col("latitude"))).alias("_glat"),
-                     F.avg(F.when(good_pop, F.col("population"))).alias("_gpop")).withColumn("_one", F.lit(1))
-    j = df.join(by_lga, "lga", "left").withColumn("_one", F.lit(1)).join(overall, "_one")
-    fixed = j.withColumns({
-        "longitude": F.when(valid_geo, F.col("longitude")).otherwise(F.coalesce("_lon", "_glon")),
-        "latitude": F.when(valid_geo, F.col("latitude")).otherwise(F.coalesce("_lat", "_glat")),
-        "population": F.when(F.col("population").isin(0, 1), F.coalesce("_pop", "_gpop"))
+    by_lga, overall = means or place_means(raw)
+    fixed = df.join(by_lga, "lga", "left").withColumns({
+        "longitude": F.when(valid_geo, F.col("longitude")).otherwise(F.coalesce("_lon", F.lit(overall["_lon"]))),
+        "latitude": F.when(valid_geo, F.col("latitude")).otherwise(F.coalesce("_lat", F.lit(overall["_lat"]))),
+        "population": F.when(F.col("population").isin(0, 1), F.coalesce("_pop", F.lit(overall["_pop"])))
         .otherwise(F.col("population").cast("double")),
     })
     cols = ["id", "dataset", "status_group", "recorded_date", "amount_tsh", "funder", "gps_height", "installer",
@@ -149,6 +152,37 @@ def water_low_information_columns(spark: SparkSession, data_dir: str, max_top_sh
                        .alias("flagged"))
 
 
+def organisation_names(names: DataFrame) -> DataFrame:
+    """The organisation that each ``name`` (with ``n`` points) of a ``role`` stands for.
+
+    Some records cut names to six characters, so a name of five or six stands for
+    the most frequent name that begins with it (ties: the longer, then the first
+    in the alphabet); other names stand for themselves.
+    """
+    start = F.explode(F.array_distinct(F.array(F.left("name", F.lit(5)), F.left("name", F.lit(6))))).alias("short")
+    best = F.min(F.struct((-F.col("n")).alias("n"), (-F.char_length("name")).alias("length"), "name"))["name"]
+    full = names.select("role", "name", "n", start).groupBy("role", "short").agg(best.alias("full"))
+    full = full.where(F.char_length("short").isin(5, 6)).withColumnRenamed("short", "name")
+    return names.join(full, ["role", "name"], "left").select("role", "name", F.coalesce("full", "name").alias("organisation"))
+
+
+def water_organisation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, spellings and the share of working points of each funder and
+    installer, with the spellings of an organisation put together. Points are
+    counted by stored text first, so all later steps work on distinct texts."""
+    roles = F.inline(F.array(*[F.struct(F.lit(c).alias("role"), F.col(c).alias("stored")) for c in ("funder", "installer")]))
+    texts = points(spark, data_dir).select("status_group", roles).groupBy("role", "stored").agg(
+        F.count("*").alias("n"), F.count("status_group").alias("n_surveyed"),
+        F.count_if(F.col("status_group") == "functional").alias("n_working"))
+    bare = F.trim(F.regexp_replace(F.lower("stored"), r"\s+", " "))
+    texts = texts.withColumn("name", F.when(bare.isNull() | bare.isin(*MISSING_MARKERS), "unknown").otherwise(bare))
+    named = texts.join(organisation_names(texts.groupBy("role", "name").agg(F.sum("n").alias("n"))), ["role", "name"])
+    surveyed = F.sum("n_surveyed")
+    return named.groupBy("role", "organisation").agg(
+        F.count("stored").alias("n_spellings"), F.sum("n").alias("n_points"), surveyed.alias("n_surveyed"),
+        F.try_divide(F.sum("n_working"), surveyed).alias("functional_share"))
+
+
 # ---------------------------------------------------------------- encoders and derived features
 
 
@@ -191,15 +225,46 @@ def _standardised_coords(spark: SparkSession, data_dir: str):
     return z
 
 
+def cluster_centers(rows: DataFrame, k: int, seed: int) -> list:
+    """``k`` centres of the points (zx, zy), each the mean of its points; one per
+    distinct point if there are no more than ``k``."""
+    distinct = rows.distinct().limit(k + 1).collect()
+    if len(distinct) <= k:
+        return [tuple(r) for r in distinct]
+    vec = VectorAssembler(inputCols=["zx", "zy"], outputCol="features").transform(rows)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(vec)
+    return fe.lloyd_refine(rows, ["zx", "zy"], [c.tolist() for c in model.clusterCenters()]).tolist()
+
+
+def water_population_fill(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 3) -> DataFrame:
+    """Replace missing populations (0 or 1) by the mean of the training points in
+    the same of ``k`` geographic clusters, or of all if the cluster knows none."""
+    raw = points(spark, data_dir)
+    places = clean_points(raw).select("id", "dataset", "longitude", "latitude").join(raw.select("id", "population"), "id")
+    known = F.col("population") > 1
+    st = training(places).agg(
+        F.avg("longitude").alias("mx"), F.stddev_samp("longitude").alias("sx"), F.avg("latitude").alias("my"),
+        F.stddev_samp("latitude").alias("sy"), F.avg(F.when(known, F.col("population"))).alias("population")).first()
+    z = places.select("id", "dataset", "population", ((F.col("longitude") - F.lit(st.mx)) / F.lit(st.sx or 1.0)).alias("zx"),
+                      ((F.col("latitude") - F.lit(st.my)) / F.lit(st.sy or 1.0)).alias("zy"))
+    fit_rows, _ = right_sized(training(z).select("zx", "zy"))
+    centers = cluster_centers(fit_rows, k, seed) or [(0.0, 0.0)]
+    fit_rows.unpersist()
+    dealt = z.withColumn("cluster", fe.nearest_center([F.col("zx"), F.col("zy")], centers)[0])
+    means = training(dealt).where(known).groupBy("cluster").agg(F.avg("population").alias("mean"))
+    missing = F.coalesce(F.col("population").isin(0, 1), F.lit(False))
+    fill = F.coalesce("mean", F.lit(st.population))
+    return dealt.join(means, "cluster", "left").select(
+        "id", "cluster", F.when(missing, fill).otherwise(F.col("population").cast("double")).alias("population"), missing.alias("filled"))
+
+
 def water_geo_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 3) -> DataFrame:
     """k-means on standardised coordinates of valid training points: k-means||
     initialisation and MLlib iterations, then Lloyd steps until the centres
     stop moving, so each centre is the mean of its points."""
     z = _standardised_coords(spark, data_dir)
     fit_rows, _ = right_sized(z.where((F.col("dataset") == "train") & F.col("valid")).select("zx", "zy"))
-    vec = VectorAssembler(inputCols=["zx", "zy"], outputCol="features").transform(fit_rows)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(vec)
-    centers = fe.lloyd_refine(fit_rows, ["zx", "zy"], [c.tolist() for c in model.clusterCenters()])
+    centers = cluster_centers(fit_rows, k, seed)
     fit_rows.unpersist()
     cl, eu, man = fe.nearest_center([F.col("zx"), F.col("zy")], centers)
     v = F.col("valid")
@@ -250,16 +315,19 @@ class WaterFeatures:
     """Encoders fitted on training rows: counts for high-cardinality
     categories, indicators for the others, training means for missing numbers."""
 
-    def __init__(self, train: DataFrame):
-        self.train = train
-        self.levels = fe.category_levels(train, LOW_CARDINALITY)
-        means = train.agg(*[F.avg(c).alias(c) for c in NUMBERS]).first()
-        self.means = {c: (means[c] if means[c] is not None else 0.0) for c in NUMBERS}
-        ind_names, self._ind = fe.indicators(self.levels)
+    def __init__(self, counts: dict[str, DataFrame], levels: dict[str, list[str]], means: dict[str, float]):
+        self.counts, self.levels, self.means = counts, levels, means
+        ind_names, self._ind = fe.indicators(levels)
         self.names = list(NUMBERS) + [f"{c}_count" for c in HIGH_CARDINALITY] + ind_names
 
+    @classmethod
+    def fit(cls, train: DataFrame) -> "WaterFeatures":
+        means = train.agg(*[F.avg(c).alias(c) for c in NUMBERS]).first()
+        return cls(fe.category_counts(train, HIGH_CARDINALITY), fe.category_levels(train, LOW_CARDINALITY),
+                   {c: (means[c] if means[c] is not None else 0.0) for c in NUMBERS})
+
     def transform(self, df: DataFrame) -> DataFrame:
-        enc = fe.count_encode(self.train, df, HIGH_CARDINALITY, suffix="_count")
+        enc = fe.encode_counts(self.counts, df, suffix="_count")
         xs = [F.coalesce(F.col(c).cast("double"), F.lit(float(self.means[c]))) for c in NUMBERS]
         xs += [F.col(f"{c}_count").cast("double") for c in HIGH_CARDINALITY] + self._ind
         return enc.select("id", "label", array_to_vector(F.array(*xs)).alias("features"))
@@ -287,7 +355,7 @@ def boosted(depth: int = 7, rate: float = 0.3, min_leaf: int = 200, rounds: int
 
 
 def _fit_on(train: DataFrame, estimator, extra=None):
-    feats = WaterFeatures(train)
+    feats = WaterFeatures.fit(train)
     rows, _ = right_sized(feats.transform(train))
     if extra is not None:
         rows = extra(rows)
@@ -471,6 +539,54 @@ def water_status_predictions(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema("id bigint, status_group string").option("header", True).csv(out)
 
 
+class StatusModel:
+    """Everything that predicting a point's status needs: place means for repairs,
+    feature encoders and the forest, learned from training rows and stored together.
+
+    Rows are scored one by one against what was learned, so a row's status doesn't
+    depend on the others scored with it.
+    """
+
+    def __init__(self, means: tuple[DataFrame, Row], feats: WaterFeatures, model: RandomForestClassificationModel):
+        self.means, self.feats, self.model = means, feats, model
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "StatusModel":
+        by_lga, overall = place_means(train)
+        means = by_lga.cache(), overall
+        return cls(means, *_fit_on(model_table(clean_points(train, means)), forest()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_table(self.means[0], os.path.join(path, "places"))
+        for c, counts in self.feats.counts.items():
+            write_table(counts, os.path.join(path, "counts", c))
+        settings = json.dumps({"overall": self.means[1].asDict(), "levels": self.feats.levels, "means": self.feats.means})
+        write_table(spark.createDataFrame([(settings,)], "settings string"), os.path.join(path, "settings"))
+        self.model.write().overwrite().save(os.path.join(path, "forest"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "StatusModel":
+        read = lambda *parts: spark.read.parquet(os.path.join(path, *parts))
+        settings = json.loads(read("settings").first()[0])
+        feats = WaterFeatures({c: read("counts", c) for c in HIGH_CARDINALITY}, settings["levels"], settings["means"])
+        return cls((read("places"), Row(**settings["overall"])), feats, RandomForestClassificationModel.load(os.path.join(path, "forest")))
+
+    def predict(self, raw: DataFrame, name: str = "status_group") -> DataFrame:
+        rows = self.feats.transform(model_table(clean_points(raw, self.means)))
+        return self.model.transform(rows).select("id", decode().alias(name))
+
+
+def water_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the status model on the training rows, store it, and label the test rows
+    with the stored copy, beside the labels that the model gave before."""
+    raw = points(spark, data_dir)
+    tests = raw.where(F.col("dataset") == "test")
+    path = model_dir or state_path(spark, "water_saved_model_scoring", data_dir)
+    model = StatusModel.fit(training(raw))
+    model.save(spark, path)
+    return StatusModel.load(spark, path).predict(tests).join(model.predict(tests, "status_before"), "id")
+
+
 def water_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, model, _ = fitted_forest(spark, data_dir)
     imp = model.featureImportances.toArray()
@@ -507,7 +623,7 @@ def water_l1_selection(spark: SparkSession, data_dir: str, cs: Sequence[float] =
     scores = {c: [] for c in cs}
     for f in range(1, k + 1):
         train, test = folded.where(F.col("fold") != f), folded.where(F.col("fold") == f)
-        feats = WaterFeatures(train)
+        feats = WaterFeatures.fit(train)
         tr, n = right_sized(feats.transform(train))
         te = feats.transform(test).cache()
         for c in cs:
@@ -536,3 +652,18 @@ SELECT quantity, status_group, count(*) AS n_points,
        count(*) / sum(count(*)) OVER (PARTITION BY quantity) AS share
 FROM water_points WHERE dataset = 'train' AND quantity IS NOT NULL GROUP BY 1, 2
 """
+
+WATER_ORGANISATION_SCORECARD_SQL = r"""
+WITH s AS (SELECT 'funder' AS role, funder AS stored, status_group FROM water_points
+           UNION ALL SELECT 'installer', installer, status_group FROM water_points),
+t AS (SELECT *, trim(regexp_replace(lower(stored), '\s+', ' ', 'g')) AS bare FROM s),
+m AS (SELECT *, CASE WHEN bare IS NULL OR bare IN ('', '0', '-', 'not known', 'none', 'no') THEN 'unknown' ELSE bare END AS name FROM t),
+c AS (SELECT role, name, count(*) AS n FROM m GROUP BY ALL),
+f AS (SELECT a.role, a.name, b.name AS organisation FROM c a JOIN c b ON a.role = b.role AND starts_with(b.name, a.name)
+      WHERE length(a.name) IN (5, 6)
+      QUALIFY row_number() OVER (PARTITION BY a.role, a.name ORDER BY b.n DESC, length(b.name) DESC, b.name) = 1)
+SELECT role, coalesce(f.organisation, name) AS organisation, count(DISTINCT stored) AS n_spellings, count(*) AS n_points,
+       count(status_group) AS n_surveyed,
+       count(*) FILTER (WHERE status_group = 'functional') / nullif(count(status_group), 0) AS functional_share
+FROM m LEFT JOIN f USING (role, name) GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ CASES = [
     (market.series_acf, market.SERIES_ACF_SQL),
     (market.random_walk_fit, market.RANDOM_WALK_FIT_SQL),
     (market.random_walk_forecast, market.RANDOM_WALK_FORECAST_SQL),
+    (market.random_walk_backtest, market.RANDOM_WALK_BACKTEST_SQL),
     (market.series_correlation_matrix, market.SERIES_CORRELATION_MATRIX_SQL),
 ]
 

@@ -21,6 +21,7 @@ CASES = [
     (ratings.also_liked_films, ratings.ALSO_LIKED_FILMS_SQL),
     (ratings.user_centered_ratings, ratings.USER_CENTERED_RATINGS_SQL),
     (ratings.similar_users, ratings.SIMILAR_USERS_SQL),
+    (ratings.user_pair_comparison, ratings.USER_PAIR_COMPARISON_SQL),
     (ratings.user_based_recommendations, ratings.USER_BASED_RECOMMENDATIONS_SQL),
     (ratings.film_rating_stats_stream, ratings.FILM_RATING_STATS_STREAM_SQL),
 ]
@@ -119,3 +120,32 @@ def test_rating_drift_matches_sql(spark, tables, request):
 def test_pivot_keeps_films_that_only_others_rated(spark, sf001):
     cur = ratings.current(spark, sf001)
     assert ratings.rating_matrix_pivot(spark, sf001).count() == cur.select("film_id").distinct().count()
+
+
+def test_pair_comparison_is_symmetric(spark, sf001):
+    rows = ratings.user_pair_comparison(spark, sf001).collect()
+    a, b = rows[0].user_a, rows[0].user_b
+    other = {r.film_id: r for r in ratings.user_pair_comparison(spark, sf001, b, a).collect()}
+    assert len(rows) == len(other)
+    for r in rows:
+        o = other[r.film_id]
+        assert (r.rating_a, r.rating_b) == (o.rating_b, o.rating_a) and r.similarity == pytest.approx(o.similarity)
+
+
+def test_evaluation_means_by_hand(spark, sf001):
+    """The held-out ratings and the errors of the two means, counted in plain Python."""
+    by_user = {}
+    for r in ratings.current(spark, sf001).collect():
+        by_user.setdefault(r.user_id, []).append((r.rated_at, r.film_id, r.rating))
+    held = [max(x) for x in by_user.values() if len(x) > 1]
+    fitting = [y for x in by_user.values() for y in (sorted(x)[:-1] if len(x) > 1 else x)]
+    overall = sum(y[2] for y in fitting) / len(fitting)
+    films = {}
+    for _, film, rating in fitting:
+        films.setdefault(film, []).append(rating)
+    mean = lambda film: sum(films[film]) / len(films[film]) if film in films else overall
+    rmse = lambda guess: (sum((guess(film) - rating) ** 2 for _, film, rating in held) / len(held)) ** 0.5
+    got = ratings.recommender_evaluation(spark, sf001).first()
+    assert got.n_held_out == len(held)
+    assert got.rmse_global == pytest.approx(rmse(lambda film: overall)) and got.rmse_film == pytest.approx(rmse(mean))
+    assert got.rmse_user_based < got.rmse_global and got.rmse_low_rank < got.rmse_global

@@ -21,6 +21,7 @@ CASES = [
     (retail.stock_shortfall, retail.STOCK_SHORTFALL_SQL),
     (retail.purchase_price_summary, retail.PURCHASE_PRICE_SUMMARY_SQL),
     (retail.area_payment_counts, retail.AREA_PAYMENT_COUNTS_SQL),
+    (retail.stock_days_of_cover, retail.STOCK_DAYS_OF_COVER_SQL),
 ]
 
 

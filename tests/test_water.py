@@ -10,6 +10,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import water
 from tests.conftest import assert_matches_sql, duck
@@ -137,7 +138,7 @@ def test_interaction_features(spark, odd):
 def test_discriminant_equals_direct_computation(spark, sf001):
     """Pooled-covariance discriminant analysis in NumPy on the same features."""
     rows = water.training(water._clean_model_rows(spark, sf001))
-    feats = water.WaterFeatures(rows).transform(rows).cache()
+    feats = water.WaterFeatures.fit(rows).transform(rows).cache()
     got = water.LinearDiscriminant().fit(feats).transform(feats).select("id", "prediction").toPandas().set_index("id").prediction
     table = feats.toPandas()
     x, y = np.array([v.toArray() for v in table.features]), table.label.to_numpy()
@@ -150,3 +151,38 @@ def test_discriminant_equals_direct_computation(spark, sf001):
     score = x @ inverse @ means.T - 0.5 * np.einsum("ki,ij,kj->k", means, inverse, means) + np.log([np.mean(y == k) for k in classes])
     want = classes[score.argmax(axis=1)]
     assert np.mean(got.loc[table.id].to_numpy() == want) > 0.995  # rounding may turn a tie
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_organisation_scorecard_matches_sql(spark, which):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_matches_sql(water.water_organisation_scorecard(spark, d), water.WATER_ORGANISATION_SCORECARD_SQL, d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_population_fill_laws(spark, which):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    raw = _raw(d).set_index("id")
+    got = water.water_population_fill(spark, d).toPandas().set_index("id")
+    assert sorted(got.index) == sorted(raw.index)
+    raw = raw.loc[got.index]
+    assert (got.filled == raw.population.isin([0, 1])).all()
+    assert (got.population[~got.filled] == raw.population[~got.filled]).all()
+    train = raw[(raw.dataset == "train") & (raw.population > 1)]
+    means = train.population.groupby(got.cluster.loc[train.index]).mean()
+    want = got.cluster.map(means).fillna(train.population.mean())
+    assert np.allclose(got.population[got.filled], want[got.filled])
+
+
+def test_stored_model_predicts_the_same_alone(spark, sf001, tmp_path):
+    """The stored copy agrees with the model it was made from, and scores a few
+    points as it scores them among all others, an unseen funder included."""
+    both = water.water_saved_model_scoring(spark, sf001, str(tmp_path)).toPandas().set_index("id")
+    tests = water.points(spark, sf001).where("dataset = 'test'")
+    assert len(both) == tests.count()
+    assert (both.status_group == both.status_before).all() and both.status_group.isin(water.CLASSES).all()
+    model = water.StatusModel.load(spark, str(tmp_path))
+    few = tests.orderBy("id").limit(5)
+    alone = model.predict(few).toPandas().set_index("id").status_group
+    assert (alone == both.status_group.loc[alone.index]).all()
+    assert model.predict(few.withColumn("funder", F.lit("never seen before"))).where("status_group IS NOT NULL").count() == 5
