@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -361,7 +362,7 @@ def house_validation_errors(spark: SparkSession, data_dir: str, seed: int = SPLI
     )
 
 
-def house_stepwise_aic(spark: SparkSession, data_dir: str, max_steps: int = 200) -> DataFrame:
+def house_stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stepwise search over whole input columns (a text column's indicators
     move together) from the full Gaussian model, dropping or re-adding the
     column that lowers ``AIC = n ln(RSS/n) + 2k`` most, until none does. Every
@@ -384,7 +385,7 @@ def house_stepwise_aic(spark: SparkSession, data_dir: str, max_steps: int = 200)
     current = set(groups)
     best = aic(current)
     changed = {g: 0 for g in groups}
-    for step in range(1, max_steps + 1):
+    for step in count(1):  # ends, as every step lowers the AIC
         moves = [(aic(current - {g}), g, "drop") for g in current] + \
                 [(aic(current | {g}), g, "add") for g in set(groups) - current]
         score, g, action = min(moves)

@@ -275,13 +275,15 @@ def water_geo_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: in
 def water_kmeans_elbow(spark: SparkSession, data_dir: str, ks: Sequence[int] = (10, 20, 30, 40, 60, 80, 100, 150),
                        seed: int = 3) -> DataFrame:
     """Within-cluster sum of squares of k-means on the standardised valid
-    training coordinates, for each k; the input is cached once for all fits."""
+    training coordinates, for each k (NULL if there are fewer points); the input is
+    cached once for all fits."""
     z = _standardised_coords(spark, data_dir)
     rows, n = right_sized(VectorAssembler(inputCols=["zx", "zy"], outputCol="features").transform(
         z.where((F.col("dataset") == "train") & F.col("valid")).select("zx", "zy")))
     out = []
     for k in ks:
         if k > n:
+            out.append((int(k), None))
             continue
         m = KMeans(k=k, seed=seed, maxIter=100).fit(rows)
         out.append((int(k), float(m.summary.trainingCost)))
