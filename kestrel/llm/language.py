@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from kestrel.llm.texthash import text_chunks
 
@@ -114,8 +115,8 @@ def fit_network(texts: list[bytes], languages: list[str], units: int = 8, steps:
     network = Network(table, inner, draw(len(classes), 2 * units, size=0.3), np.zeros(len(classes), np.float32), classes)
     if len(classes) < 2:
         return network
-    windows = [[SIGNS[np.frombuffer(t[i : i + WINDOW], np.uint8)] for t, name in zip(texts, languages) if name == c for i in range(0, len(t) - WINDOW + 1, WINDOW // 2)] for c in classes]
-    windows = [np.stack(w) if w else np.full((1, WINDOW), 32, np.uint8) for w in windows]
+    texts = [t.ljust(WINDOW) for t in texts]
+    windows = [np.stack([SIGNS[np.frombuffer(t[i : i + WINDOW], np.uint8)] for t, name in zip(texts, languages) if name == c for i in range(0, len(t) - WINDOW + 1, WINDOW // 2)]) for c in classes]
     weights = [network.out, network.bias, table[0], inner[0], table[1], inner[1]]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
@@ -132,15 +133,21 @@ def fit_network(texts: list[bytes], languages: list[str], units: int = 8, steps:
 
 
 def learn_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 4000) -> Network:
-    """Train on an excerpt of at most ``sample`` texts with a language.
+    """Train on an excerpt of at most ``sample`` texts of each language, so that
+    rare ones are learned too.
 
     ``learn`` says which documents may be learned from. The choice, and where the
     excerpt of ``EXCERPT`` characters begins, follow a hash of the id.
     """
-    known = docs.where(learn & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(id_col, lang_col, text_col)
-    start = F.pmod(F.xxhash64(id_col, F.lit(1)), F.greatest(F.length(text_col) - EXCERPT, F.lit(0)) + 1)
-    excerpt = F.substr(text_col, start.cast("int") + 1, F.lit(EXCERPT)).cast("binary")
-    rows = known.select(F.col(lang_col).alias("lang"), excerpt.alias("text"), F.xxhash64(id_col).alias("order")).orderBy("order").limit(sample).collect()
+    known = docs.where(learn & F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    known = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
+    # more than are needed of each language, but few enough to be sorted
+    share = (2 * sample + 50) / F.count("*")
+    near = known.join(F.broadcast(known.groupBy("lang").agg(share.alias("share"))), "lang").where(F.pmod("order", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1)
+    excerpt = F.substr("text", start.cast("int") + 1, F.lit(EXCERPT)).cast("binary")
+    place = F.row_number().over(W.partitionBy("lang").orderBy("order", "text"))
+    rows = near.select("lang", excerpt.alias("text"), "order").withColumn("place", place).where(F.col("place") <= sample).orderBy("order", "text").collect()
     return fit_network([bytes(r["text"]) for r in rows], [r["lang"] for r in rows])
 
 
