@@ -31,10 +31,10 @@ def drop_shared_lines(
     that holds it, wherever it stands there. Returns all rows and columns with the
     text rebuilt in its order, and ``n_lines`` and ``n_dropped`` (these replace
     columns of the same names). A null text counts as an empty line and becomes
-    an empty text.
+    an empty text. Rows with the same id are one document.
 
-    Only a digest for each line and document is shuffled to find the shared lines,
-    and counted before it is; the texts move once, to meet what they lose.
+    Only a digest for each line and document is shuffled to find the shared lines;
+    the texts move once, to meet what they lose.
     """
 
     def digest(line: Column) -> Column:
@@ -43,7 +43,7 @@ def drop_shared_lines(
 
     lines = F.array_distinct(F.array_compact(F.transform(_lines(F.col(text_col)), digest)))
     held = docs.select(F.col(id_col).alias("doc"), F.explode(lines).alias("line"))
-    shared = held.groupBy("line").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
+    shared = held.groupBy("line").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
     shared = shared.where(F.col("n") >= min_docs).select("line", "keeper")
     lost = held.join(shared, "line").where("doc <> keeper").groupBy("doc").agg(F.collect_set("line").alias("lost"))
 

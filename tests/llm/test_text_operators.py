@@ -48,6 +48,12 @@ def test_shared_lines_by_brute_force(spark, rows):
         assert (got[i].text, got[i].n_lines, got[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    rows = [(i, f"{SHARED}\n{i}", "aa", "s", "") for i in (1, 2, 3)] * 2
+    got = linededup.drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in got) == sorted((i, text, 0) for i, text, *_ in rows)
+
+
 def test_quality_statistics_and_outliers(spark, rows):
     odd = [(10_000 + i, " ".join(f"ka{j}lo#$%" for j in range(80)), "aa", "s", "") for i in range(3)]  # made-up junk
     plain = [(20_000 + i, " ".join(f"ka{i}lo{j}" for j in range(60 + i)), "aa", "s", "") for i in range(30)]
