@@ -101,7 +101,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     named = named.withColumn("label", of_rule)
     weights = F.broadcast(character_weights(named, order))  # its rows are bounded by the alphabet
     scored = named.select("*", F.explode(_grams(F.col("host"), F.col("path"), order)).alias("gram")).join(weights, "gram")
-    scored = scored.groupBy(id_col, "host", "path", "rule", "label").agg(F.avg("weight").alias("score"))
+    scored = scored.groupBy(id_col, "host", "path", "rule", "label").agg(F.avg("weight").alias("score"), F.count("*").alias("n"))
+    # repeated rows meet in one group, which holds the characters of each
+    times = (F.col("n") / F.size(_grams(F.col("host"), F.col("path"), order))).cast("int")
+    scored = scored.select("*", F.explode(F.array_repeat(F.lit(1), times)).alias("row"))
     bar = F.broadcast(best_threshold(scored))  # one row
     verdict = F.coalesce("label", F.when(F.col("score") > F.col("threshold"), "allow").otherwise("block"))
     return scored.crossJoin(bar).select(id_col, "host", "path", "rule", "score", verdict.alias("verdict"))
