@@ -157,13 +157,13 @@ def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: fl
         known = (features[at] == part.features) if len(features) else np.zeros(part.features.shape, bool)
         known[:, 1:] &= part.features[:, 1:] != part.features[:, :1]
         marked = known.any(axis=1) & (toxic[first + part.doc] > 0)
-        n = len(marked) // WINDOW * WINDOW
-        active.append(np.where(known, at, len(features))[:n].reshape(-1, WINDOW, known.shape[1]))
-        labels.append(marked[:n].reshape(-1, WINDOW))
+        rest = -len(marked) % WINDOW  # filled up with clean words
+        active.append(np.pad(np.where(known, at, len(features)), ((0, rest), (0, 0)), constant_values=len(features)).reshape(-1, WINDOW, known.shape[1]))
+        labels.append(np.pad(marked, (0, rest)).reshape(-1, WINDOW))
         first += len(part.starts) - 1
     active, labels = np.concatenate(active), np.concatenate(labels)
     rng = np.random.default_rng(7)
-    with_toxic = rng.permutation(np.flatnonzero(labels.any(axis=1)))[:1500]
+    with_toxic = np.flatnonzero(labels.any(axis=1))
     without = rng.permutation(np.flatnonzero(~labels.any(axis=1)))[: max(len(with_toxic), 100)]
     chosen = np.r_[with_toxic, without]
     active, labels = active[chosen], labels[chosen].astype(float)
