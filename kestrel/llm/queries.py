@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontaminate, language, linededup, packing, quality, reshard, simhash, toxicity, urlfilter, warc
+from kestrel.llm import bytepairs, decontaminate, language, linededup, packing, quality, reshard, simhash, toxicity, urlfilter, warc
 from kestrel.llm.storage import scratch_path
 from kestrel.sources import read_table
 
@@ -99,3 +99,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     found = language.identify_languages(docs, language.learn_languages(docs, fold != 2))
     return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of what they decode to."""
+    ranks = bytepairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = bytepairs.decode_documents(bytepairs.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
