@@ -634,7 +634,7 @@ def water_l1_selection(spark: SparkSession, data_dir: str, cs: Sequence[float] =
         tr.unpersist()
         te.unpersist()
     best = max(cs, key=lambda c: (np.mean(scores[c]), -c))
-    feats = WaterFeatures(training(rows))
+    feats = WaterFeatures.fit(training(rows))
     full, n = right_sized(feats.transform(training(rows)))
     coef = _l1(best, n).fit(full).coefficientMatrix.toArray()
     kept = np.any(coef != 0, axis=0)
