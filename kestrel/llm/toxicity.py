@@ -91,11 +91,9 @@ def run_chain(maps: np.ndarray) -> np.ndarray:
     return odds.T.reshape(-1)[:n]
 
 
-def marginals(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Chance that each word is toxic, given its whole text: the forward and the
-    backward odds of the chain, which begins anew with every text."""
-    if not len(signal):
-        return np.zeros(0)
+def chain_odds(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the odds of the toxic state from the words up to it, and those
+    from the words after it. The chain begins anew with every text."""
     gain, t = np.exp(np.clip(signal, -30, 30)), np.exp(steps)
     begins = np.r_[True, doc[1:] != doc[:-1]]
     ends = np.r_[begins[1:], True]
@@ -105,8 +103,29 @@ def marginals(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray) -> np.ndar
     after = np.r_[gain[1:], 1.0]
     backward = np.stack([after * t[1, 1], one * t[1, 0], after * t[0, 1], one * t[0, 0]], axis=1)
     backward[ends] = [0.0, 1.0, 0.0, 1.0]
-    odds = run_chain(forward) * run_chain(backward[::-1])[::-1]
-    return odds / (1 + odds)
+    return run_chain(forward), run_chain(backward[::-1])[::-1]
+
+
+def marginals(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Chance that each word is toxic, given its whole text."""
+    if not len(signal):
+        return np.zeros(0)
+    forward, backward = chain_odds(signal, doc, steps)
+    return forward * backward / (1 + forward * backward)
+
+
+def slopes_of_likelihood(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the log-likelihood of the states ``truth``: for the signal of each
+    word, and for ``steps``, from the joint chances of neighbouring states."""
+    forward, backward = chain_odds(signal, doc, steps)
+    odds = forward * backward
+    inner = np.flatnonzero(doc[1:] == doc[:-1])
+    before = np.stack([np.ones(len(inner)), forward[inner]])
+    after = np.stack([np.ones(len(inner)), np.exp(np.clip(signal[inner + 1], -30, 30)) * backward[inner + 1]])
+    joint = before[:, None] * np.exp(steps)[:, :, None] * after[None]
+    joint /= joint.sum(axis=(0, 1))
+    held = np.bincount(2 * truth[inner].astype(int) + truth[inner + 1].astype(int), minlength=4).reshape(2, 2)
+    return truth - odds / (1 + odds), held - joint.sum(axis=2)
 
 
 def telling_features(words: list[Words], toxic: np.ndarray, min_gain: float = 12.0) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +149,14 @@ def telling_features(words: list[Words], toxic: np.ndarray, min_gain: float = 12
     return features[telling], gain[telling]
 
 
-def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: float = 0.5) -> Tagger:
+def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: float = 0.5, clean_windows: float = 1.0) -> Tagger:
     """Learn from texts marked as toxic or clean.
 
     Words of toxic texts that carry a telling feature are labelled toxic, all
     others clean. The field is fitted to these labels by gradient ascent on the
     likelihood of their sequences, and the document score to the texts' marks.
+    It reads all windows of ``WINDOW`` words that hold a toxic one, and for each of
+    them ``clean_windows`` others, chosen at random.
     """
     words, size, part = [], 0, []
     for i, text in enumerate(texts):
@@ -150,7 +171,6 @@ def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: fl
         return Tagger(np.zeros(0, np.uint64), np.zeros(0), -5.0, np.zeros((2, 2)), np.array([np.log((rate_of + 1e-3) / (1 - rate_of + 1e-3)), 0.0, 0.0]))
     features, _ = telling_features(words, toxic)
 
-    # windows of consecutive words, all that hold a toxic word and as many others
     active, labels, first = [], [], 0
     for part in words:
         at = np.minimum(np.searchsorted(features, part.features), max(len(features) - 1, 0))
@@ -164,25 +184,16 @@ def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: fl
     active, labels = np.concatenate(active), np.concatenate(labels)
     rng = np.random.default_rng(7)
     with_toxic = np.flatnonzero(labels.any(axis=1))
-    without = rng.permutation(np.flatnonzero(~labels.any(axis=1)))[: max(len(with_toxic), 100)]
+    without = rng.permutation(np.flatnonzero(~labels.any(axis=1)))[: max(int(clean_windows * len(with_toxic)), 100)]
     chosen = np.r_[with_toxic, without]
     active, labels = active[chosen], labels[chosen].astype(float)
     weights, bias, steps = np.zeros(len(features) + 1), -3.0, np.zeros((2, 2))
     squares = [np.full(len(weights), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     doc = np.repeat(np.arange(len(labels)), WINDOW)
     truth = labels.ravel()
-    inner = doc[1:] == doc[:-1]
     for _ in range(epochs if len(labels) else 0):
-        signal = bias + weights[active].sum(axis=2).ravel()
-        chance = marginals(signal, doc, steps)
-        miss = truth - chance
-        # chance of each pair of states, from the marginals of neighbours
-        pairs = np.zeros((2, 2))
-        for i in range(2):
-            for j in range(2):
-                state = lambda p, k: p if k else 1 - p
-                pairs[i, j] = np.mean((state(truth[:-1], i) * state(truth[1:], j) - state(chance[:-1], i) * state(chance[1:], j))[inner])
-        slopes = [np.bincount(active.ravel(), np.repeat(miss, active.shape[2]), len(weights)) / len(labels) - 1e-4 * weights, miss.mean(), pairs - 1e-3 * steps]
+        miss, pairs = slopes_of_likelihood(bias + weights[active].sum(axis=2).ravel(), doc, steps, truth)
+        slopes = [np.bincount(active.ravel(), np.repeat(miss, active.shape[2]), len(weights)) / len(labels) - 1e-4 * weights, miss.mean(), pairs / len(truth) - 1e-3 * steps]
         slopes[0][-1] = 0.0
         for i, g in enumerate(slopes):
             squares[i] = squares[i] + g * g
@@ -216,15 +227,22 @@ def learn_tagger(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     """Fit on at most ``sample`` toxic and three times as many clean texts.
 
     ``learn`` says which documents may be learned from; among them the choice is
-    by a hash of the id. Documents without a label are not used.
+    by a hash of the id, and only the texts of those chosen are read whole. Documents
+    without a label are not used; without any the score is the same for all texts.
     """
-    marked = docs.where(learn).select(id_col, F.coalesce(text_col, F.lit("")).cast("binary").alias("text")).join(labels.select(id_col, F.col(label_col).alias("mark")), id_col)
-    texts, marks = [], []
-    for mark, n in ((1, sample), (0, 3 * sample)):
-        rows = marked.where(F.col("mark") == mark).orderBy(F.xxhash64(id_col), id_col).limit(n).collect()
-        texts += [bytes(r["text"]) for r in rows]
-        marks += [mark] * len(rows)
-    return fit_tagger(texts, np.array(marks, float))
+    marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("mark"))
+    known = docs.where(learn).select(F.col(id_col).alias("id")).distinct().join(marks, "id").withColumn("order", F.pmod(F.xxhash64("id"), F.lit(1 << 40)))
+    most = {0: 3 * sample, 1: sample}
+    chosen = []
+    for mark, n in known.groupBy("mark").count().collect():
+        # more than are needed, but few enough to be sorted
+        near = known.where((F.col("mark") == mark) & (F.col("order") < (1 << 40) * (2 * most[mark] + 50) / n))
+        chosen += near.orderBy("order", "id").limit(most[mark]).select("id", "mark", "order").collect()
+    ids = docs.sparkSession.createDataFrame(chosen, known.select("id", "mark", "order").schema)
+    text = F.coalesce(text_col, F.lit("")).cast("binary")
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(F.broadcast(ids), "id").dropDuplicates(["id"]).collect()  # four times sample at most
+    rows.sort(key=lambda r: (r["mark"], r["order"], r["id"]))
+    return fit_tagger([bytes(r["text"]) for r in rows], np.array([r["mark"] for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
