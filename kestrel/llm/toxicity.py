@@ -131,16 +131,18 @@ def slopes_of_likelihood(signal: np.ndarray, doc: np.ndarray, steps: np.ndarray,
 def telling_features(words: list[Words], toxic: np.ndarray, min_gain: float = 12.0) -> tuple[np.ndarray, np.ndarray]:
     """Features found in far more toxic than clean texts, by a likelihood-ratio
     test on the texts that hold them, and how sure each is."""
-    held, label, first = [], [], 0
+    held, bads, counts, first = [], [], [], 0
     for part in words:
         doc = np.repeat(part.doc, part.features.shape[1])
         once = np.unique(part.features.ravel() ^ mix(doc.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
-        held.append(part.features.ravel()[once])
-        label.append(toxic[first + doc[once]])
+        features, which = np.unique(part.features.ravel()[once], return_inverse=True)
+        held.append(features)
+        bads.append(np.bincount(which, toxic[first + doc[once]], len(features)))
+        counts.append(np.bincount(which, minlength=len(features)))
         first += len(part.starts) - 1
     features, which = np.unique(np.concatenate(held), return_inverse=True)
-    bad = np.bincount(which, np.concatenate(label), len(features))
-    good = np.bincount(which, minlength=len(features)) - bad
+    bad = np.bincount(which, np.concatenate(bads), len(features))
+    good = np.bincount(which, np.concatenate(counts), len(features)) - bad
     share = toxic.mean()
     n = bad + good
     log_ratio = lambda x, expected: x * np.log(np.maximum(x, 1e-9) / expected)
@@ -178,7 +180,7 @@ def fit_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, rate: fl
         known[:, 1:] &= part.features[:, 1:] != part.features[:, :1]
         marked = known.any(axis=1) & (toxic[first + part.doc] > 0)
         rest = -len(marked) % WINDOW  # filled up with clean words
-        active.append(np.pad(np.where(known, at, len(features)), ((0, rest), (0, 0)), constant_values=len(features)).reshape(-1, WINDOW, known.shape[1]))
+        active.append(np.pad(np.where(known, at, len(features)), ((0, rest), (0, 0)), constant_values=len(features)).astype(np.int32).reshape(-1, WINDOW, known.shape[1]))
         labels.append(np.pad(marked, (0, rest)).reshape(-1, WINDOW))
         first += len(part.starts) - 1
     active, labels = np.concatenate(active), np.concatenate(labels)
