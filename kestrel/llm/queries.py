@@ -57,8 +57,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     before, after = scratch_path(spark, "shards"), scratch_path(spark, "even-shards")
-    reshard.write_shards(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int")), before)
-    even = reshard.reshard(spark, before, after, "doc_id", size, SHARDS)
+    laid_out = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int"))
+    reshard.write_shards(laid_out, before)
+    even = reshard.reshard(spark, before, after, "doc_id", size, SHARDS, laid_out.schema)
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     placed = even.select("doc_id", size.cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "shard")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(reshard.PARTS)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import StructType
 
 from kestrel.llm.storage import saved
 
@@ -98,14 +99,15 @@ def write_shards(rows: DataFrame, path: str) -> None:
     rows.write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
-def reshard(spark: SparkSession, source: str, target: str, id_col: str, size: Column, shards: int) -> DataFrame:
+def reshard(spark: SparkSession, source: str, target: str, id_col: str, size: Column, shards: int, schema: StructType | None = None) -> DataFrame:
     """Even out the shards written under ``source`` and return all rows.
 
     Only shards that give or get rows are written again, under ``target``; the
     others are read where they are. The result has the columns of the rows and
-    ``shard``. An empty source gives an empty result.
+    ``shard``. An empty source has no files to tell its columns, so it needs
+    ``schema`` (of the rows with ``shard``), and gives an empty result.
     """
-    rows = spark.read.parquet(source)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     moves = saved(plan_moves(rows.select(F.col(id_col).alias("id"), size.cast("long").alias("size"), "shard"), shards), "moves")
     pairs = rows.select(F.col(id_col).alias("id"), "shard").join(moves, "id").select("shard", "new_shard").distinct().collect()
     touched = sorted({s for pair in pairs for s in pair})
