@@ -32,15 +32,15 @@ def one_row_per_purchase(purchases: DataFrame, *cols: str) -> DataFrame:
     """One row per ``purchase_id`` with the requested columns, taken from its
     earliest delivery (a re-send may differ, e.g. lose a field).
 
-    This is a hash aggregate on ``purchase_id``: partial per task, then one
-    evenly spread shuffle. Selecting the columns first prunes the scan.
+    Deliveries of a purchase that were received at the same time are copies, so
+    each column can be taken by itself. Numbers then need no sorting: a partial hash
+    aggregate per task, one evenly spread shuffle. Selecting the columns first
+    prunes the scan, and of a location only the longitude is ever used and read.
     """
     fields = [c for c in cols if c != "received_at"]
-    # Only the longitude of a location is ever used, so only it is carried:
-    # the Parquet scan then reads location.lon and skips the latitude.
-    exprs = [F.struct(F.col("location.lon").alias("lon")).alias(c) if c == "location" else F.col(c) for c in fields]
-    first = purchases.groupBy("purchase_id").agg(F.min(F.struct(F.col("received_at"), *exprs)).alias("_r"))
-    return first.select("purchase_id", *[F.col(f"_r.{c}").alias(c) for c in fields])
+    earliest = [F.min_by("location.lon" if c == "location" else c, "received_at").alias(c) for c in fields]
+    first = purchases.groupBy("purchase_id").agg(*earliest or [F.count("*")])
+    return first.select("purchase_id", *[F.struct(F.col(c).alias("lon")).alias(c) if c == "location" else F.col(c) for c in fields])
 
 
 def with_area(df: DataFrame, location_col: str = "location") -> DataFrame:
