@@ -35,17 +35,20 @@ def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_articles").dropDuplicates(["article_id"])
 
 
-def first_of_each_body(df: DataFrame) -> DataFrame:
-    """Keep, among rows with equal non-NULL body, only the smallest id."""
-    keyed = df.withColumn("_h", F.sha2(F.col("body"), 256))
-    firsts = keyed.where(F.col("_h").isNotNull()).groupBy("_h").agg(F.min("article_id").alias("article_id"))
-    dup = keyed.join(firsts.withColumnRenamed("article_id", "_first"), "_h", "left")
-    return dup.where(F.col("_first").isNull() | (F.col("_first") == F.col("article_id"))).drop("_h", "_first")
+def first_of_each_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training articles; of those with equal non-NULL body only the smallest id.
+
+    The ids that stay are found from digests, so articles without a body never meet
+    under one key, and the texts move once, to bring copies of a row together."""
+    bodies = read_table(spark, data_dir, "news_articles").where(F.col("dataset") == "train")
+    bodies = bodies.select("article_id", F.sha2(F.col("body"), 256).alias("digest")).dropDuplicates(["article_id"])
+    firsts = bodies.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("article_id").alias("article_id"))
+    stay = firsts.select("article_id").unionByName(bodies.where(F.col("digest").isNull()).select("article_id"))
+    return distinct_articles(spark, data_dir).where(F.col("dataset") == "train").join(stay, "article_id", "left_semi")
 
 
 def clean_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = distinct_articles(spark, data_dir).where(F.col("dataset") == "train")
-    return first_of_each_body(train).where(F.col("label").isin(*LABELS))
+    return first_of_each_body(spark, data_dir).where(F.col("label").isin(*LABELS))
 
 
 def test_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def news_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     invalid label; return the written table."""
     out_dir = out_dir or state_path(spark, "news_ingest", data_dir)
     cols = ["article_id", "dataset", "title", "body", "label"]
-    train = first_of_each_body(distinct_articles(spark, data_dir).where(F.col("dataset") == "train"))
+    train = first_of_each_body(spark, data_dir)
     good = train.where(F.col("label").isin(*LABELS)).select(*cols)
     bad = train.where(~F.coalesce(F.col("label").isin(*LABELS), F.lit(False)))
     tests = test_articles(spark, data_dir).withColumn("label", F.lit(None).cast("string")).select(*cols)
@@ -306,9 +309,20 @@ def linear_svm_grid(spark: SparkSession, data_dir: str, cs: Sequence[float] = (1
     return [(c, sum(v) / len(v)) for c, v in scores.items()]
 
 
-def fake_news_linear_svm_grid(spark: SparkSession, data_dir: str,
-                              cs: Sequence[float] = (1.0, 10.0, 100.0, 1000.0)) -> DataFrame:
+def best_svm_labels(spark: SparkSession, data_dir: str, grid: list[tuple[float, float]]) -> DataFrame:
+    """Labels of the test articles by the SVM with the best C (the smaller on a tie),
+    fitted again on the whole clean training set."""
+    best = max(grid, key=lambda t: (t[1], -t[0]))[0]
+    return _score_tests(spark, data_dir, _svm(best), "tfidf")
+
+
+def fake_news_linear_svm_grid(spark: SparkSession, data_dir: str, cs: Sequence[float] = (1.0, 10.0, 100.0, 1000.0),
+                              state_dir: str | None = None) -> DataFrame:
+    """Accuracy of each C. The test articles' labels by the best one are written to
+    ``labels`` in the state folder."""
     grid = linear_svm_grid(spark, data_dir, cs)
+    out = state_dir or state_path(spark, "fake_news_linear_svm_grid", data_dir)
+    write_table(best_svm_labels(spark, data_dir, grid), os.path.join(out, "labels"))
     best = max(grid, key=lambda t: (t[1], -t[0]))[0]
     return spark.createDataFrame([(float(c), float(a), c == best) for c, a in grid],
                                  "c double, cv_accuracy double, is_best boolean")
@@ -320,8 +334,7 @@ def news_predictions_export(spark: SparkSession, data_dir: str, out_dir: str | N
     every test article and write the headed (id, result) CSV, replacing the
     previous output."""
     grid = linear_svm_grid(spark, data_dir, cs)
-    best = max(grid, key=lambda t: (t[1], -t[0]))[0]
-    scored = _score_tests(spark, data_dir, _svm(best), "tfidf").select(
+    scored = best_svm_labels(spark, data_dir, grid).select(
         F.col("article_id").alias("id"), F.col("label").alias("result"))
     out = os.path.join(out_dir or state_path(spark, "news_predictions_export", data_dir), "submission")
     write_headed_csv(scored, out, ["id", "result"])

@@ -84,3 +84,15 @@ def test_logistic_probabilities_match_labels(spark, sf001):
     out = news.fake_news_logistic_regression(spark, sf001).toPandas()
     assert ((out.p_fake > 0.5) == (out.label == "FAKE")).all()
     assert out.p_fake.between(0, 1).all()
+
+
+def test_svm_grid_is_refitted_and_scores_the_test_articles(spark, sf001, tmp_path):
+    """Two of the four settings, to save time."""
+    grid = news.fake_news_linear_svm_grid(spark, sf001, (1.0, 10.0), str(tmp_path)).collect()
+    best = [r for r in grid if r.is_best]
+    assert len(grid) == 2 and len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in grid)
+    (commoner,) = duck(sf001).execute(f"SELECT max(n) / sum(n) FROM (SELECT count(*) AS n FROM ({news._CLEAN_TRAIN}) WHERE label IN ('REAL', 'FAKE') GROUP BY label)").fetchone()
+    assert best[0].cv_accuracy > commoner
+    labels = spark.read.parquet(str(tmp_path / "labels")).collect()
+    ids = {i for (i,) in duck(sf001).execute("SELECT DISTINCT article_id FROM news_articles WHERE dataset = 'test'").fetchall()}
+    assert len(labels) == len(ids) and {r.article_id for r in labels} == ids and {r.label for r in labels} <= {"REAL", "FAKE"}
