@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import text as tx
 from kestrel.operators import textmodels as tm
+from kestrel.operators.kernelsvm import KernelSVM, random_projections, search_kernel_svm
 from kestrel.session import right_sized, state_path
 from kestrel.sources.sinks import write_headed_csv, write_table
 from kestrel.sources.tables import read_table
@@ -353,36 +354,28 @@ def _sparse_docs(train: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def fake_news_rbf_svm(spark: SparkSession, data_dir: str, c: float = 1.0, dim: int = 1000,
-                      holdout: float = 0.3) -> DataFrame:
-    """RBF-kernel SVM (gamma = 1 / vocabulary size, C = 1) approximated by
-    random Fourier features; fitted on the clean training set minus a seeded
-    30% hold-out, and labelling every test article."""
-    train, tests = modelling_articles(spark, data_dir)
-    fit_part = train.where(~tm.holdout_flag("article_id", holdout, HOLDOUT_SEED))
-    n_vocab = term_counts(fit_part).select("term").distinct().count()
-    fit_docs = _sparse_docs(fit_part, fit_part).join(
-        fit_part.select(F.col("article_id").alias("id"), (F.col("label") == "FAKE").cast("double").alias("label_idx")),
-        "id")
-    model = tm.RandomFeatureSVM(gamma=1.0 / max(n_vocab, 1), c=c, dim=dim).fit(fit_docs)
-    pred = model.transform(_sparse_docs(fit_part, tests.select("article_id", "body")))
-    return pred.select(F.col("id").alias("article_id"), _decode(pred).alias("label"))
+def fit_kernel_svm(train: DataFrame, cs: Sequence[float] = (1.0, 10.0, 15.0, 20.0),
+                   gammas: Sequence[float] = (0.1, 0.15, 0.2, 0.25), dim: int = 1024) -> KernelSVM:
+    """RBF-kernel SVM on the TF-IDF of clean training articles, with C and gamma chosen by
+    5-fold accuracy. Document frequencies, which don't depend on labels, come from all of
+    ``train``, so that one projection of an article serves every fold."""
+    y = F.when(F.col("label") == "FAKE", 1.0).otherwise(-1.0)
+    known = train.select(F.col("article_id").alias("id"), y.alias("y"), tm.fold_column("article_id", 5, FOLD_SEED).alias("fold"))
+    return search_kernel_svm(random_projections(_sparse_docs(train, train).join(known, "id"), dim), cs, gammas)
 
 
-def rbf_svm_holdout_accuracy(spark: SparkSession, data_dir: str, c: float = 1.0, dim: int = 1000,
-                             holdout: float = 0.3) -> float:
-    train, _ = modelling_articles(spark, data_dir)
-    held = tm.holdout_flag("article_id", holdout, HOLDOUT_SEED)
-    fit_part, test_part = train.where(~held), train.where(held)
-    n_vocab = term_counts(fit_part).select("term").distinct().count()
-    lab = F.col("label") == "FAKE"
+def label_by_kernel_svm(model: KernelSVM, train: DataFrame, docs: DataFrame) -> DataFrame:
+    """Labels of ``docs`` by a model that was fitted on ``train``."""
+    dim = (len(model.weights) - 1) // 2
+    scored = model.decide(random_projections(_sparse_docs(train, docs), dim))
+    return scored.select(F.col("id").alias("article_id"), F.when(F.col("score") > 0, "FAKE").otherwise("REAL").alias("label"))
 
-    def docs(part):
-        return _sparse_docs(fit_part, part).join(
-            part.select(F.col("article_id").alias("id"), lab.cast("double").alias("label_idx")), "id")
 
-    model = tm.RandomFeatureSVM(gamma=1.0 / max(n_vocab, 1), c=c, dim=dim).fit(docs(fit_part))
-    return tm.accuracy(model.transform(docs(test_part)))
+def fake_news_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every test article by an RBF-kernel SVM whose settings are chosen by 5-fold
+    accuracy and which is fitted again on all clean training articles."""
+    train, tests = modelling_articles(spark, data_dir)
+    return label_by_kernel_svm(fit_kernel_svm(train), train, tests)
 
 
 def fake_news_passive_aggressive(spark: SparkSession, data_dir: str, c: float = 1.0, max_iter: int = 50,
