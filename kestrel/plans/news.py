@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import text as tx
 from kestrel.operators import textmodels as tm
 from kestrel.operators.kernelsvm import KernelSVM, random_projections, search_kernel_svm
+from kestrel.operators.naivebayes import naive_bayes_scores
 from kestrel.session import right_sized, state_path
 from kestrel.sources.sinks import write_headed_csv, write_table
 from kestrel.sources.tables import read_table
@@ -246,18 +247,6 @@ def _fit_predict(train: DataFrame, test: DataFrame, make_model, features: str):
     return model.transform(feats.transform(test).withColumnRenamed(features, "features"))
 
 
-def cross_validated_accuracy(folded: DataFrame, make_model, features: str, k: int = 5) -> list[float]:
-    accs = []
-    for f in range(1, k + 1):
-        pred = _fit_predict(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), make_model, features)
-        accs.append(tm.accuracy(pred))
-    return accs
-
-
-def _naive_bayes(_n):
-    return NaiveBayes(featuresCol="features", labelCol="label_idx", smoothing=1.0, modelType="multinomial")
-
-
 def _logistic(c: float):
     return lambda n: LogisticRegression(featuresCol="features", labelCol="label_idx", regParam=1.0 / (c * n),
                                         elasticNetParam=0.0, standardization=False, maxIter=100)
@@ -281,9 +270,17 @@ def _score_tests(spark, data_dir, make_model, features, extra=None):
 def fake_news_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on term counts: test-article labels, with the
     5-fold cross-validated accuracy on the clean training set on every row."""
-    folded = _with_folds(clean_training(spark, data_dir))
-    cv = sum(cross_validated_accuracy(folded, _naive_bayes, "counts")) / 5
-    return _score_tests(spark, data_dir, _naive_bayes, "counts").withColumn("cv_accuracy", F.lit(cv))
+    train, tests = modelling_articles(spark, data_dir)
+    docs = train.select(F.col("article_id").alias("id"), tm.fold_column("article_id", 5, FOLD_SEED).alias("fold"),
+                        (F.col("label") == "FAKE").cast("int").alias("y"), "body")
+    docs = docs.unionByName(tests.select(F.col("article_id").alias("id"), F.lit(0).alias("fold"), F.lit(None).cast("int").alias("y"), "body"))
+    terms = docs.select("id", "fold", "y", F.explode(tx.terms(F.col("body"))).alias("term"))
+    terms = terms.groupBy("id", "fold", "y", "term").agg(F.count("*").alias("n"))
+    scored = naive_bayes_scores(docs.drop("body"), terms).cache()
+    right = ((F.col("score") > 0) == (F.col("y") == 1)).cast("double")
+    cv = scored.where("fold > 0").groupBy("fold").agg(F.avg(right).alias("a")).agg(F.avg("a")).first()[0]
+    label = F.when(F.col("score") > 0, "FAKE").otherwise("REAL")
+    return scored.where("fold = 0").select(F.col("id").alias("article_id"), label.alias("label"), F.lit(cv).cast("double").alias("cv_accuracy"))
 
 
 def fake_news_logistic_regression(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
