@@ -32,14 +32,16 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the one
     with the smallest id is stored whole; the others are ``revisit`` records that
     name it. A null payload is empty, a null URL too; line ends in a URL are
-    escaped. ``date`` is the capture date that every record carries.
+    escaped. Repeated rows each get a record. ``date`` is the capture date that every
+    record carries.
     """
     payload = F.coalesce(F.col(text_col), F.lit(""))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    digests = source.select("id", sha1_base32(F.encode("payload", "UTF-8")).alias("digest"), F.octet_length("payload").alias("bytes"))
+    source = source.withColumn("digest", sha1_base32(F.encode("payload", "UTF-8")))
+    digests = source.select("id", "digest", F.octet_length("payload").alias("bytes"))
     digests = digests.where(F.col("bytes") >= min_revisit_bytes)
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = saved(digests.join(firsts, "digest").where("id <> first").select("id", "first"), "revisits")
+    revisits = saved(digests.join(firsts, "digest").where("id <> first").select("id", "digest", "first").distinct(), "revisits")
 
     again = F.col("first").isNotNull()
     body = F.when(again, "").otherwise(F.col("payload"))
@@ -50,7 +52,7 @@ def write_archives(
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), "id", F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), url),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.encode("payload", "UTF-8"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.concat(F.lit("X-Payload-Length: "), F.octet_length("payload")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "first", F.lit(">"))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
@@ -58,7 +60,7 @@ def write_archives(
         F.concat(F.lit("Content-Length: "), length),
     ]
     record = F.concat(F.lit(MAGIC), F.concat_ws("\r\n", *head), F.lit(BREAK + HTTP), body)
-    records = source.join(revisits, "id", "left").select(record.alias("value"))
+    records = source.join(revisits, ["id", "digest"], "left").select(record.alias("value"))
     records.write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
@@ -98,11 +100,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Spark splits the files at every magic, in parallel and within files. A payload
     may hold the magic too, so lengths are checked along each file
     (``follow_chain``, on a few numbers a record) and pieces of one payload are put
-    together again. Returns ``record_id``, ``url``, ``record_type``, ``payload``
+    together again. The pieces are stored first: if they were read twice, they could
+    be numbered differently after the loss of an executor. Returns ``record_id``, ``url``, ``record_type``, ``payload``
     (null for revisits), ``payload_digest``, ``payload_bytes`` and ``refers_to``.
     """
     raw = spark.read.option("lineSep", MAGIC).text(path)
     pieces = raw.select("value", F.monotonically_increasing_id().alias("piece"), "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"))
+    pieces = saved(pieces, "pieces")
     head = F.substring_index("value", BREAK, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("long")
     candidates = pieces.select(
