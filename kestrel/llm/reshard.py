@@ -75,8 +75,10 @@ def plan_moves(sized: DataFrame, shards: int) -> DataFrame:
 
     ``sized`` has ``id``, ``size`` and ``shard`` (0 to ``shards`` - 1). The flow is
     solved on one number a shard. A shard gives its smallest rows, so sums come
-    within a few small rows of the target. Returns ``id`` and ``new_shard``.
+    within a few small rows of the target. Rows of one shard that share an id move
+    together. Returns ``id``, ``shard`` and ``new_shard``.
     """
+    sized = sized.groupBy("id", "shard").agg(F.sum("size").alias("size"))
     found = {r["shard"]: r["n"] for r in sized.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
     sizes = [found.get(i, 0) for i in range(shards)]
     total = sum(sizes)
@@ -91,7 +93,7 @@ def plan_moves(sized: DataFrame, shards: int) -> DataFrame:
     ordered = running_total(sized.withColumn("part", part), "shard", ["part", "size", "id"], F.col("size"), "until")
     middle = F.col("until") - F.col("size") / 2
     spans = F.broadcast(spans)  # under shards ** 2 rows
-    return ordered.join(spans, "shard").where((middle >= F.col("span_from")) & (middle < F.col("span_to"))).select("id", "new_shard")
+    return ordered.join(spans, "shard").where((middle >= F.col("span_from")) & (middle < F.col("span_to"))).select("id", "shard", "new_shard")
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
@@ -105,15 +107,16 @@ def reshard(spark: SparkSession, source: str, target: str, id_col: str, size: Co
     Only shards that give or get rows are written again, under ``target``; the
     others are read where they are. The result has the columns of the rows and
     ``shard``. An empty source has no files to tell its columns, so it needs
-    ``schema`` (of the rows with ``shard``), and gives an empty result.
+    ``schema`` (of the rows with ``shard``), and gives an empty result. Repeated rows
+    all stay; rows without an id stay in their shard.
     """
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     moves = saved(plan_moves(rows.select(F.col(id_col).alias("id"), size.cast("long").alias("size"), "shard"), shards), "moves")
-    pairs = rows.select(F.col(id_col).alias("id"), "shard").join(moves, "id").select("shard", "new_shard").distinct().collect()
+    pairs = moves.select("shard", "new_shard").distinct().collect()
     touched = sorted({s for pair in pairs for s in pair})
     if not touched:
         return rows
-    moved = rows.where(F.col("shard").isin(touched)).join(moves.withColumnRenamed("id", id_col), id_col, "left")
+    moved = rows.where(F.col("shard").isin(touched)).join(moves.withColumnRenamed("id", id_col), [id_col, "shard"], "left")
     write_shards(moved.withColumn("shard", F.coalesce("new_shard", "shard")).drop("new_shard"), target)
     rest = rows.where(~F.col("shard").isin(touched))
     return rest.unionByName(spark.read.schema(rows.schema).parquet(target))
