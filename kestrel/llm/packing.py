@@ -18,8 +18,9 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 PIECES = "doc long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def byte_ranks(definition: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level BPE tokenizer file as bytes and ids.
+def byte_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The vocabulary of a byte-level BPE tokenizer file as bytes and ids, and the
+    ids of its added tokens, which stand for themselves wherever a text holds them.
 
     Such files write each byte as a printable character: the printable ones of
     Latin-1 as they are, the others from U+0100 on.
@@ -33,8 +34,10 @@ def byte_ranks(definition: str) -> dict[bytes, int]:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in special}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+    if any(t.get(option) for t in model.get("added_tokens", []) for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("expected added tokens that are matched as they are")
+    return {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in added}, added
 
 
 def size_classes(capacity: int) -> list[int]:
@@ -92,7 +95,8 @@ def pack_documents(
     classes = size_classes(capacity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
+        ranks, added = shared.value
+        encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
         waiting: dict[int, list[tuple]] = {size: [] for size in classes}
         rows: list[tuple] = []
         next_id = TaskContext.get().partitionId() << 33
@@ -112,7 +116,7 @@ def pack_documents(
 
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4").tobytes()
                 start, total = 0, len(ids) // 4
                 for size in cut(total, classes):
                     bin_ = waiting[size]

@@ -117,7 +117,6 @@ def test_packing_round_trip(spark, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), TOKENIZER, capacity=256).toPandas()
     for i, text, *_ in rows:
         own = pieces[pieces.doc_id == i].sort_values("start")
