@@ -102,14 +102,15 @@ def _distance(n: int) -> Column:
     return sum((off[i] * off[j] * F.col("precision")[i * n + j] for i in range(n) for j in range(n)), F.lit(0.0))
 
 
-def core_estimates(rows: DataFrame, floors: list[float], max_steps: int = 20) -> DataFrame:
+def core_estimates(rows: DataFrame, floors: list[float]) -> DataFrame:
     """Minimum-covariance-determinant estimates for each ``cell``.
 
     ``rows`` has ``cell`` and the measures x0, x1, ... Starting from medians,
     each step keeps the ``CORE`` share of a cell's rows that lie nearest to its
-    centre and estimates centre and covariance from these alone, which can't
-    raise the determinant; it ends when no cell's falls by over a thousandth. All
-    rows of all cells take part; only sums and quantile sketches are shuffled.
+    centre and estimates centre and covariance from these alone. A cell keeps the
+    estimates of its smallest determinant, and the steps end when none falls by over
+    a thousandth, which must come, as the floors bound it from below. All rows of
+    all cells take part; only sums and quantile sketches are shuffled.
     Returns ``cell``, ``center``, ``precision`` and ``log_det``.
     """
     n = len(floors)
@@ -129,17 +130,18 @@ def core_estimates(rows: DataFrame, floors: list[float], max_steps: int = 20) ->
     medians = rows.groupBy("cell").agg(F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("center"))
     flat = [1 / floors[i] ** 2 if i == j else 0.0 for i in range(n) for j in range(n)]
     found = saved(medians.select("cell", "center", F.array(*map(F.lit, flat)).alias("precision"), F.lit(float("inf")).alias("log_det")), "core")
-    for _ in range(max_steps):
+    while True:
         placed = rows.join(found, "cell").select("cell", *x, _distance(n).alias("distance"))
         bounds = placed.groupBy("cell").agg(F.percentile_approx("distance", CORE, 10_000).alias("bound"))
         core = placed.join(bounds, "cell").where("distance <= bound").groupBy("cell")
         core = core.agg(F.array(*[F.avg(c) for c in x]).alias("center"), F.array(*[F.avg(F.col(a) * F.col(b)) for a in x for b in x]).alias("products"))
-        new = saved(core.mapInPandas(invert, schema), "core")
+        estimates = found.unionByName(core.mapInPandas(invert, schema)).groupBy("cell")
+        estimates = estimates.agg(F.min_by(F.struct("center", "precision", "log_det"), "log_det").alias("best"))
+        new = saved(estimates.select("cell", "best.*"), "core")
         fall = found.select("cell", F.col("log_det").alias("before")).join(new, "cell").agg(F.max(F.col("before") - F.col("log_det"))).first()[0]
         found = new
         if fall is None or fall < 1e-3:
-            break
-    return found
+            return found
 
 
 def judge_documents(
