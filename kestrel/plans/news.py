@@ -386,8 +386,8 @@ def fake_news_passive_aggressive(spark: SparkSession, data_dir: str, c: float =
     y = F.when(F.col("label") == "FAKE", 1.0).otherwise(-1.0)
     fit_docs = _sparse_docs(fit_part, fit_part).join(
         fit_part.select(F.col("article_id").alias("id"), y.alias("y")), "id")
-    w = tm.passive_aggressive(fit_docs, c=c, max_iter=max_iter)
-    scores = tm.pa_scores(_sparse_docs(fit_part, test_part), w)
+    model = tm.passive_aggressive(fit_docs, c=c, max_iter=max_iter)
+    scores = tm.pa_scores(_sparse_docs(fit_part, test_part), model)
     return test_part.select(F.col("article_id").alias("id"), "label").join(scores, "id").select(
         F.col("id").alias("article_id"), "label",
         F.when(F.col("score") > 0, "FAKE").otherwise("REAL").alias("predicted"))

@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import text as tx
+from kestrel.operators import textmodels
 from kestrel.plans import news
 from tests.conftest import assert_matches_sql, duck
 
@@ -75,9 +77,33 @@ def test_naive_bayes_labels_every_test_article(spark, sf001):
     assert out.cv_accuracy.nunique() == 1 and out.cv_accuracy.iloc[0] > 0.75
 
 
+def test_naive_bayes_accuracy_on_a_thousand_articles(spark):
+    out = news.fake_news_naive_bayes(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    assert out.first().cv_accuracy >= 0.85
+
+
 def test_passive_aggressive_holdout_accuracy(spark, sf001):
     out = news.fake_news_passive_aggressive(spark, sf001).toPandas()
-    assert (out.label == out.predicted).mean() >= 0.8
+    assert (out.label == out.predicted).mean() >= 0.85
+
+
+def test_passive_aggressive_with_one_shard_equals_a_plain_loop(spark):
+    """Made-up rows, one without terms. A single epoch, in the same order."""
+    rows = [(1, ["aa", "bb"], [0.6, 0.8], 1.0), (2, ["bb", "cc"], [0.8, 0.6], -1.0), (3, ["cc"], [1.0], 1.0), (4, [], [], -1.0), (5, ["aa"], [1.0], 1.0)]
+    train = spark.createDataFrame(rows, "id long, terms array<string>, weights array<double>, y double")
+    model = textmodels.passive_aggressive(train, max_iter=1, shards=1, seed=5)
+    want = {"": 0.0, "aa": 0.0, "bb": 0.0, "cc": 0.0}
+    for i in np.random.default_rng([5, 0]).permutation(len(rows)):
+        _, terms, x, y = rows[i]
+        loss = max(0.0, 1 - y * (want[""] + sum(want[t] * v for t, v in zip(terms, x))))
+        if terms and loss:
+            step = min(1.0, loss / sum(v * v for v in x)) * y
+            want[""] += step
+            for t, v in zip(terms, x):
+                want[t] += step * v
+    assert {r.term: r.coef for r in model.collect()} == pytest.approx(want)
+    scores = {r.id: r.score for r in textmodels.pa_scores(train, model).collect()}
+    assert scores[4] == pytest.approx(want[""]) and scores[5] == pytest.approx(want["aa"] + want[""])
 
 
 def test_logistic_probabilities_match_labels(spark, sf001):
