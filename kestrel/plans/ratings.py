@@ -19,6 +19,7 @@ from kestrel.operators import recommend as rec
 from kestrel.operators.relational import top_n_per_group
 from kestrel.session import state_path
 from kestrel.sources.fs import path_exists
+from kestrel.sources.sinks import write_table
 from kestrel.sources.tables import read_table
 
 
@@ -44,7 +45,8 @@ def merge_rating_batch(spark: SparkSession, batch: DataFrame, films: DataFrame,
     Valid events land in ``events/batch=<batch_id>`` and invalid ones in
     ``quarantine/batch=<batch_id>``; writing a batch replaces its own folder,
     so replaying a batch or resuming after a failed write leaves one copy. The
-    current table is rebuilt from all event batches, latest ``rated_at`` first.
+    current table is built from all event batches, latest ``rated_at`` first, and
+    stored under ``current``, which is also what this returns.
     """
     valid = rec.valid_ratings(batch, films)
     in_range = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
@@ -57,8 +59,10 @@ def merge_rating_batch(spark: SparkSession, batch: DataFrame, films: DataFrame,
     agg = events.groupBy("user_id", "film_id").agg(
         F.max(F.struct("rated_at", "rating")).alias("_m"), F.count("*").alias("n_events")
     )
-    return agg.select("user_id", "film_id", F.col("_m.rating").cast("int").alias("rating"),
+    rows = agg.select("user_id", "film_id", F.col("_m.rating").cast("int").alias("rating"),
                       F.col("_m.rated_at").alias("rated_at"), "n_events")
+    write_table(rows, os.path.join(state_dir, "current"))
+    return spark.read.schema(rows.schema).parquet(os.path.join(state_dir, "current"))
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None,

@@ -442,8 +442,8 @@ def merge_stock_counts(spark: SparkSession, batch: DataFrame, state_dir: str) ->
     counts; a batch appends only counts not yet present, so applying a batch
     twice, or an older batch later, changes nothing and the order of batches
     does not matter. Unparseable counts are appended to a quarantine the same
-    way. Returns the current table: per product the latest valid count (the
-    smaller quantity on a tie) and the number of distinct valid counts.
+    way. Stores under ``current``, and returns, per product the latest valid count
+    (the smaller quantity on a tie) and the number of distinct valid counts.
     """
     from kestrel.sources.fs import path_exists
 
@@ -462,10 +462,12 @@ def merge_stock_counts(spark: SparkSession, batch: DataFrame, state_dir: str) ->
             new = new.join(seen, cond, "left_anti")
         new.write.mode("append").parquet(path)
     log = spark.read.parquet(counts_path)
-    return log.groupBy("product_id").agg(
+    rows = log.groupBy("product_id").agg(
         F.max_by(F.struct("quantity", "counted_at"), F.struct(F.col("counted_at"), -F.col("quantity"))).alias("c"),
         F.count("*").alias("n_counts"),
     ).select("product_id", "c.quantity", "c.counted_at", "n_counts")
+    write_table(rows, os.path.join(state_dir, "current"))
+    return spark.read.schema(rows.schema).parquet(os.path.join(state_dir, "current"))
 
 
 def stock_current_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

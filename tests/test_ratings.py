@@ -41,8 +41,10 @@ def test_matches_sql(spark, job, sql, which, tmp_path):
 def test_ingest_replay_changes_nothing(spark, sf001, tmp_path):
     state = str(tmp_path / "state")
     first = rows_of(ratings.ratings_ingest(spark, sf001, state))
+    stored = spark.read.parquet(f"{state}/current")
+    assert rows_of(stored) == first
     again = rows_of(ratings.ratings_ingest(spark, sf001, state))
-    assert first == again
+    assert first == again == rows_of(spark.read.parquet(f"{state}/current"))
 
 
 def test_stream_resume_does_not_double_count(spark, sf001, tmp_path):

@@ -36,7 +36,7 @@ def test_stock_upsert_is_order_free_and_idempotent(spark, odd, tmp_path):
     s2 = str(tmp_path / "s2")
     for part in (c, a, b, a):
         cur2 = retail.merge_stock_counts(spark, part, s2)
-    assert rows_of(cur1) == rows_of(cur2)
+    assert rows_of(cur1) == rows_of(cur2) == rows_of(spark.read.parquet(os.path.join(s1, "current")))
     assert_matches_sql(cur1, retail.STOCK_CURRENT_SQL, odd)
 
 
