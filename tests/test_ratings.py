@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +152,18 @@ def test_evaluation_means_by_hand(spark, sf001):
     assert got.n_held_out == len(held)
     assert got.rmse_global == pytest.approx(rmse(lambda film: overall)) and got.rmse_film == pytest.approx(rmse(mean))
     assert got.rmse_user_based < got.rmse_global and got.rmse_low_rank < got.rmse_global
+
+
+def test_best_unseen_films_equal_scoring_all(spark):
+    """Users and films in several blocks; user 0 has rated every film, user 1 none."""
+    rng = np.random.default_rng(5)
+    u, f = rng.normal(size=(9, 3)), rng.normal(size=(14, 3))
+    table = lambda x: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>")
+    seen = {(i, int(j)) for i in range(2, 9) for j in rng.choice(14, 4, replace=False)} | {(0, j) for j in range(14)}
+    rated = spark.createDataFrame(sorted(seen), "user_id long, film_id long")
+    got = rec.best_unseen(table(u), table(f), rated, 3, 4, 5).toPandas()
+    assert not seen & set(zip(got.user_id, got.film_id)) and (got.groupby("user_id").size() <= 3 * 3).all()
+    top = got.sort_values(["user_id", "predicted"], ascending=[True, False]).groupby("user_id").head(3)
+    for i in range(9):
+        left = [j for j in np.argsort(-(u @ f.T)[i]) if (i, int(j)) not in seen][:3]
+        assert top[top.user_id == i].film_id.tolist() == left
