@@ -229,12 +229,12 @@ def test_repeated_pages_are_all_judged(spark):
 def test_latent_terms_hold_most_of_the_corpus(spark):
     texts = [made_up("the an re ing st wo", 64, i) for i in range(150)]
     words, doc = decontaminate.text_words([t.encode() for t in texts])
-    terms = decontaminate.Terms(np.unique(words)[::3], np.ones(len(np.unique(words)[::3])))
-    _, blocks, held = decontaminate.block_terms(words, doc, terms)
-    table = np.zeros((blocks.max() + 1, len(terms.hashes)))
+    hashes = np.unique(words)[::3]
+    _, blocks, held = decontaminate.block_terms(decontaminate.Terms(hashes).of(words), doc, len(hashes))
+    table = np.zeros((blocks.max() + 1, len(hashes)))
     table[blocks, held] = 1
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
     best = np.square(np.linalg.svd(table, compute_uv=False)[:16]).sum()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
-    basis = decontaminate.latent_terms(docs, terms, 16)
+    basis = decontaminate.latent_terms(decontaminate._encoded(docs, hashes), np.ones(len(hashes)), 16)
     assert np.square(table @ basis).sum() >= 0.9 * best
