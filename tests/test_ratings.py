@@ -86,6 +86,13 @@ def test_pair_rules_on_made_up_ratings(spark):
     assert got[(1, 2)] == pytest.approx(0.9819805060619657)
 
 
+def test_pairs_are_never_made_into_rows(spark, sf001):
+    """However many blocks there are, a user's partners leave the tasks once, and no more than asked for."""
+    cur = ratings.current(spark, sf001).select("user_id", "film_id", "rating")
+    sent = rec.best_partners(cur, 2, block_users=20)
+    assert sent.groupBy("user_id").count().where("count > 2").isEmpty()
+
+
 def test_als_holdout_error(spark, sf001):
     assert ratings.als_holdout_rmse(ratings.current(spark, sf001)) <= 1.1
 
