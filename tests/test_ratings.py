@@ -86,6 +86,16 @@ def test_pair_rules_on_made_up_ratings(spark):
     assert got[(1, 2)] == pytest.approx(0.9819805060619657)
 
 
+def test_scores_of_wanted_films_only(spark, sf001):
+    """Asked for some pairs, the scores are those of a full search, and no other pair is returned."""
+    cur = ratings.current(spark, sf001).select("user_id", "film_id", "rating")
+    every = {(r.user_id, r.film_id): r.score for r in rec.user_film_scores(cur, k=10_000, block_users=50).collect()}
+    asked = sorted(every)[::97]
+    wanted = spark.createDataFrame([*asked, (-1, -1)], "user_id long, film_id long")
+    got = {(r.user_id, r.film_id): r.score for r in rec.user_film_scores(cur, wanted, block_users=70).collect()}
+    assert got == pytest.approx({p: every[p] for p in asked})
+
+
 def test_pairs_are_never_made_into_rows(spark, sf001):
     """However many blocks there are, a user's partners leave the tasks once, and no more than asked for."""
     cur = ratings.current(spark, sf001).select("user_id", "film_id", "rating")
