@@ -15,8 +15,6 @@ from kestrel.llm.texthash import SIGNS, HashedText, joined, text_chunks
 
 #: Words of a block; two neighbouring blocks are a passage, and so overlap.
 BLOCK = 32
-#: Texts among whose words the items are tried out.
-BACKGROUND = 200
 #: Bytes of encoded text that are worked on in one go; their matrices fit a core's cache.
 CHUNK = 1 << 14
 #: Parts in which the tasks' sums are added up.
@@ -138,42 +136,42 @@ def unit_blocks(block: np.ndarray, blocks: np.ndarray, held: np.ndarray, weights
     return rows, terms
 
 
-def least_cosines(items: list[list[int]], background: np.ndarray, weights: np.ndarray, basis: np.ndarray, copies: int = 24, seed: int = 11) -> np.ndarray:
-    """The cosine that passages with each item are expected to reach.
+def least_cosines(items: list[list[int]], weights: np.ndarray, min_shared: float) -> np.ndarray:
+    """The least cosine that an item can have with a part of it that holds
+    ``min_shared`` of its words, which is the part of the words that weigh least."""
+    least = np.zeros(len(items))
+    for i, words in enumerate(items):
+        terms, times = np.unique(words, return_counts=True)
+        squares = np.sort(np.repeat(weights[terms] ** 2 / times, times)).cumsum()
+        least[i] = np.sqrt(np.interp(min_shared * len(words), np.arange(len(words) + 1), np.r_[0, squares]) / squares[-1])
+    return least
 
-    ``copies`` passages are made for each item: a run of ``background``'s words
-    (terms of real texts) in which the item stands, half of them with every fourth
-    word of it replaced. The bound lies four standard deviations under their mean
-    cosine with the item.
+
+def highest_cosines(held: np.ndarray, weights: np.ndarray, basis: np.ndarray, latent: np.ndarray, lengths: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """The highest cosine that each item can have with the part of it that a text
+    holds, as far as the latent space tells.
+
+    ``held`` says which terms (columns) are in a text. The product of text and item is
+    that of their latent vectors and that of what the space leaves out, of which only
+    the lengths are known. ``lengths`` are those of the items, and ``inside`` the shares
+    of them that lie in the space.
     """
-    rng = np.random.default_rng(seed)
-    length = 2 * BLOCK
-    made = np.full((len(items), copies, length), -1, np.int32)
-    for item, passages in zip(items, made):
-        for copy, passage in enumerate(passages):
-            start = rng.integers(0, max(1, len(background) - length))
-            some = background[start : start + length]
-            passage[: len(some)] = some
-            words = np.array(item)
-            if copy % 2:
-                words = np.where(rng.random(len(words)) < 0.25, passage[: len(words)], words)
-            at = rng.integers(0, length - len(words) + 1)
-            passage[at : at + len(words)] = words
-    latent = latent_items(items, weights, basis)
-    cosines = np.zeros((len(items), copies))
-    for i, passages in enumerate(made):
-        rows, terms = unit_blocks(*block_terms(passages.ravel(), np.zeros(passages.size, int), len(weights)), weights)
-        rows = rows @ basis[terms]
-        cosines[i] = unit(rows[::2] + rows[1::2]) @ latent[i]
-    return cosines.mean(axis=1) - 4 * cosines.std(axis=1)
+    texts = held @ (weights[:, None] * basis)
+    outside = np.sqrt(np.maximum(held @ weights**2 - np.square(texts).sum(axis=1), 0))
+    product = texts @ (latent * inside[:, None]).T + outside[:, None] * np.sqrt(np.maximum(1 - inside**2, 0))
+    return np.sqrt(np.maximum(product / lengths, 0))
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def latent_items(items: list[list[int]], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    return unit(np.array([weights[t] @ basis[t] for t in map(np.unique, items)]))
+def latent_items(items: list[list[int]], weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' latent vectors, scaled to length one, their lengths over all terms,
+    and the share of each length that lies in the latent space."""
+    latent = np.array([weights[t] @ basis[t] for t in map(np.unique, items)])
+    lengths = np.array([np.linalg.norm(weights[t]) for t in map(np.unique, items)])
+    return unit(latent), lengths, np.minimum(np.linalg.norm(latent, axis=1) / lengths, 1)
 
 
 def latent_terms(encoded: DataFrame, weights: np.ndarray, rank: int, rounds: int = 2, seed: int = 7) -> np.ndarray:
@@ -205,11 +203,11 @@ def find_leaks(
     """Documents that hold a benchmark item, or most of its words in their order.
 
     Passages of all texts and the items are weighted by TF-IDF and projected to
-    the ``rank`` leading singular directions of the corpus. Passages whose cosine
-    with an item is one that passages with the item reach (``least_cosines``) are
-    candidates. Then the longest common subsequence must cover ``min_shared`` of
-    the item's words and ``min_answered`` of its answer (of its rarest third
-    without ``answer_col``).
+    the ``rank`` leading singular directions of the corpus. Passages are candidates
+    unless their latent vector rules out that they hold ``min_shared`` of an item's
+    words (``highest_cosines`` under ``least_cosines``), so none is lost. Then the
+    longest common subsequence must cover ``min_shared`` of the item's words and
+    ``min_answered`` of its answer (of its rarest third without ``answer_col``).
 
     Returns a row for each document and item: ``id_col``, ``item``, ``cosine``,
     ``shared``, ``answered`` and the range of words looked at. The benchmark is
@@ -262,18 +260,14 @@ def _search(source: DataFrame, items: list[Item], rank: int, min_shared: float,
     for item, words in zip(items, numbered):
         rare = set(sorted(words, key=lambda t: -weights[t])[: max(1, len(words) // 3)])
         answers.append([number[w] for w in item.answer] or [t for t in words if t in rare])
-    # some texts, only to see how an item looks among other words
-    share = (1 << 40) * BACKGROUND / max(1, encoded.count())
-    some = encoded.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 40)) < share).select("doc", F.substring("terms", 1, 1 << 12).alias("terms")).orderBy("doc").collect()
-    background = np.frombuffer(b"".join(r.terms for r in some), np.int32)
-    least = least_cosines(numbered, background, weights, basis)
+    least = least_cosines(numbered, weights, min_shared)
     times = np.zeros((n, len(items)), np.float32)
     for i, words in enumerate(numbered):
         np.add.at(times[:, i], words, 1)
     needed = np.array([min_shared * len(words) for words in numbered])
     names = [item.name for item in items]
-    latent = latent_items(numbered, weights, basis)
-    shared = source.sparkSession.sparkContext.broadcast((names, numbered, answers, weights, basis.astype(np.float32), latent.astype(np.float32), least, times, needed))
+    latent = [x.astype(np.float32) for x in latent_items(numbered, weights, basis)]
+    shared = source.sparkSession.sparkContext.broadcast((names, numbered, answers, weights.astype(np.float32), basis.astype(np.float32), latent, least, times, needed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, numbered, answers, weights, basis, latent, least, times, needed = shared.value
@@ -286,9 +280,7 @@ def _search(source: DataFrame, items: list[Item], rank: int, min_shared: float,
             texts = doc[begins[:-1]]
             same = lambda step: (texts[step:] == texts[:-step])[:, None]
             rows, terms = unit_blocks(block, blocks, held, weights)
-            passages = rows @ basis[terms]
-            passages[:-1] += same(1) * passages[1:]
-            cosine = unit(passages) @ latent.T
+            some = basis[terms]
             # no subsequence is longer than the number of the item's words around
             has = (rows > 0).astype(np.float32)
             near = has.copy()
@@ -296,7 +288,8 @@ def _search(source: DataFrame, items: list[Item], rank: int, min_shared: float,
             for step in (1, 2):
                 near[:-step] = np.maximum(near[:-step], same(step) * has[step:])
             around = near @ times[terms]
-            row, i = np.nonzero((cosine >= least) & (around >= needed - 1e-3))
+            highest = highest_cosines(near, weights[terms], some, *latent)
+            row, i = np.nonzero((highest >= least - 1e-3) & (around >= needed - 1e-3))
             best: dict[tuple[int, str], tuple] = {}
             for p, i in zip(row, i):
                 near = [q for q in range(max(p - 1, 0), min(p + 3, len(texts))) if texts[q] == texts[p]]
@@ -306,8 +299,9 @@ def _search(source: DataFrame, items: list[Item], rank: int, min_shared: float,
                 answered = longest_common(answers[i], words) / len(answers[i])
                 if found >= min_shared and answered >= min_answered:
                     text = texts[p]
+                    passage = unit(rows[p : p + 2][texts[p : p + 2] == text].sum(axis=0, keepdims=True) @ some)[0]
                     start = np.searchsorted(doc, text)
-                    new = (found, float(cosine[p, i]), answered, int(a - start), int(b - start))
+                    new = (found, float(passage @ latent[0][i]), answered, int(a - start), int(b - start))
                     best[text, names[i]] = max(new, best.get((text, names[i]), new))
             if best:
                 rows = [(keys[t], name, c, s, w, a, b) for (t, name), (s, c, w, a, b) in best.items()]

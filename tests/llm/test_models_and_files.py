@@ -147,6 +147,37 @@ def test_the_cosine_loses_hardly_any_paraphrase(spark, monkeypatch):
     assert found <= every and len(every) >= 45 and len(found) >= 0.9 * len(every)
 
 
+def test_leaks_among_words_of_other_items(spark):
+    """Made-up items with a third of their words left out, each between words of all
+    other items, in a corpus whose other texts hold hardly any of these words."""
+    items = [made_up("the an re ing st", 12, 3000 + i).split() for i in range(40)]
+    others = [w for item in items for w in item]
+    rng = np.random.default_rng(5)
+    rows = [(100 + i, f"{made_up('lo mi du', 300, i)} {others[i % 7]}", "aa") for i in range(600)]
+    for i, item in enumerate(items):
+        around = rng.choice(others, 120).tolist()
+        rows.append((i, " ".join(around[:60] + [w for k, w in enumerate(item) if k % 3] + around[60:]), "aa"))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, int(r.item)) for r in decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), benchmark, min_answered=0.0).collect()}
+    assert {(i, i) for i in range(40)} <= found
+
+
+def test_latent_bound_is_never_too_low():
+    """What texts really share with items, against what the latent space lets them share."""
+    rng = np.random.default_rng(3)
+    weights = rng.uniform(0.1, 5, 60)
+    items = [rng.integers(0, 60, 12).tolist() for _ in range(30)]
+    held = (rng.random((200, 60)) < 0.3).astype(float)
+    basis = np.linalg.qr(rng.normal(size=(60, 8)))[0]
+    highest = decontaminate.highest_cosines(held, weights, basis, *decontaminate.latent_items(items, weights, basis))
+    least = decontaminate.least_cosines(items, weights, 0.5)
+    for i, words in enumerate(items):
+        terms = np.unique(words)
+        cosine = np.linalg.norm(held[:, terms] * weights[terms], axis=1) / np.linalg.norm(weights[terms])
+        assert (cosine <= highest[:, i] + 1e-9).all()
+        assert (cosine[held[:, words].mean(axis=1) >= 0.5] >= least[i] - 1e-9).all()
+
+
 def test_leaks_of_odd_rows(spark):
     """Repeated rows, clashing columns, a very long made-up text, and no documents."""
     item = made_up("lo mi", 20, 7)
