@@ -186,3 +186,13 @@ def test_stored_model_predicts_the_same_alone(spark, sf001, tmp_path):
     alone = model.predict(few).toPandas().set_index("id").status_group
     assert (alone == both.status_group.loc[alone.index]).all()
     assert model.predict(few.withColumn("funder", F.lit("never seen before"))).where("status_group IS NOT NULL").count() == 5
+
+
+def test_encoding_does_not_count_training_rows_again(spark, capsys):
+    row = {c: "a" for c in (*water.HIGH_CARDINALITY, *water.LOW_CARDINALITY)} | {c: 1.0 for c in water.NUMBERS} | {"id": 1, "label": 0.0}
+    rows = spark.createDataFrame([row, row | {"id": 2, "funder": "b"}, row | {"id": 3}])
+    encoded = water.WaterFeatures.fit(rows.where("id < 3")).transform(rows)
+    encoded.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    first = len(water.NUMBERS)
+    assert {r.id: r.features.toArray()[first:first + 2].tolist() for r in encoded.collect()} == {1: [1, 2], 2: [1, 2], 3: [1, 2]}
