@@ -299,7 +299,7 @@ def _search(source: DataFrame, items: list[Item], rank: int, min_shared: float,
                 answered = longest_common(answers[i], words) / len(answers[i])
                 if found >= min_shared and answered >= min_answered:
                     text = texts[p]
-                    passage = unit(rows[p : p + 2][texts[p : p + 2] == text].sum(axis=0, keepdims=True) @ some)[0]
+                    passage = unit((rows[p : p + 2][texts[p : p + 2] == text] @ some).sum(axis=0, keepdims=True))[0]
                     start = np.searchsorted(doc, text)
                     new = (found, float(passage @ latent[0][i]), answered, int(a - start), int(b - start))
                     best[text, names[i]] = max(new, best.get((text, names[i]), new))
