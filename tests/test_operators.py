@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import clean, metrics
+from kestrel.operators import features as fe
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,19 @@ def test_hard_vote_ties_go_to_first_class(spark):
     df = spark.createDataFrame([("a", "b", "c"), ("b", "b", "a")], "p1 string, p2 string, p3 string")
     votes = [r.vote for r in metrics.hard_vote(df, ["p1", "p2", "p3"], ["a", "b", "c"]).collect()]
     assert votes == ["a", "b"]
+
+
+def test_many_centers_keep_a_short_expression(spark):
+    rng = np.random.default_rng(1)
+    centers, points = rng.normal(size=(300, 2)), rng.normal(size=(5000, 2))
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())] + [(5000, None, 1.0)], "id long, x double, y double")
+    k, euclid, manhattan = fe.nearest_center([F.col("x"), F.col("y")], centers)
+    assert len(str(k)) < 2 * len(str(fe.nearest_center([F.col("x"), F.col("y")], centers[:5])[0]))
+    got = rows.select("id", k.alias("k"), euclid.alias("e"), manhattan.alias("m")).toPandas().sort_values("id")
+    far = np.linalg.norm(points[:, None] - centers, axis=2)
+    assert (got.k[:5000] == far.argmin(axis=1)).all() and np.allclose(got.e[:5000], far.min(axis=1))
+    assert np.allclose(got.m[:5000], np.abs(points - centers[far.argmin(axis=1)]).sum(axis=1))
+    assert got[["e", "m"]][5000:].isna().all(axis=None)
+    moved = fe.lloyd_refine(rows.where("x IS NOT NULL"), ["x", "y"], centers[:5])
+    near = np.linalg.norm(points[:, None] - moved, axis=2).argmin(axis=1)
+    assert np.allclose(moved, [points[near == i].mean(axis=0) for i in range(5)])
