@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 
 import numpy as np
 import pandas as pd
@@ -196,3 +197,20 @@ def test_encoding_does_not_count_training_rows_again(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
     first = len(water.NUMBERS)
     assert {r.id: r.features.toArray()[first:first + 2].tolist() for r in encoded.collect()} == {1: [1, 2], 2: [1, 2], 3: [1, 2]}
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    all_fits = threading.Barrier(3, timeout=60)
+
+    class Unchanged:
+        def transform(self, rows):
+            return rows
+
+    def fit(train, estimator):
+        all_fits.wait()
+        return Unchanged(), Unchanged()
+
+    monkeypatch.setattr(water, "_fit_on", fit)
+    rows = spark.range(9).selectExpr("id", "0D AS label", "0D AS prediction", "int(id % 3 + 1) AS fold")
+    got = water.out_of_fold(rows, None, 3).toPandas()
+    assert sorted(zip(got.id, got.fold)) == [(i, i % 3 + 1) for i in range(9)]
